@@ -53,3 +53,13 @@ def number_or_zero(text: Column) -> Column:
     The text is not trimmed: surrounding white space makes it unreadable.
     """
     return F.coalesce(F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")), F.lit(0.0))
+
+
+def strip_ws(text: Column) -> Column:
+    """Remove surrounding white space of any kind (``trim`` only removes spaces)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
+def without_trailing_slash(url: Column) -> Column:
+    """A URL without one trailing ``/``."""
+    return F.regexp_replace(url, "/$", "")

@@ -63,3 +63,32 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared root for one run's files."""
     return os.path.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED_CONF = "spark.advisorylake.shippedTo"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Only the steps that run Python on executors need it. The package is
+    zipped into the shared folder and added with ``addPyFile``.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if spark.conf.get(_SHIPPED_CONF, None) == app:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "advisorylake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, app)

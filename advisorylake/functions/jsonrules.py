@@ -1,11 +1,15 @@
-"""Strict JSON schema checks as Spark column expressions.
+"""Strict JSON schema checks as Spark SQL expressions.
 
 ``from_json`` is lenient: it ignores unknown keys, accepts missing fields and
 reads ``12`` as ``"12"``. Feeds with a strict schema therefore parse each
 document once into a VARIANT and check it against a declarative spec. The spec
-below is turned into one ``array<string>`` column of error reasons, evaluated
-inside the JVM (``transform`` and ``flatten`` walk nested lists), so the check
-runs per row in whole-stage code with no Python on the executors.
+below is turned into one ``array<string>`` expression of error reasons,
+evaluated inside the JVM (``transform`` and ``flatten`` walk nested lists), so
+the check runs per row with no Python on the executors.
+
+The spec is rendered as SQL text and parsed once with ``expr``: a schema has
+hundreds of nodes, and building them as separate ``Column`` calls from Python
+costs seconds per query while parsing one string costs milliseconds.
 
 Field presence follows the three cases of a typed record:
 
@@ -32,93 +36,121 @@ _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _NUMERIC = _INTEGRAL + ["FLOAT", "DOUBLE"]
 
 
-class Spec:
-    """A node of the expected JSON shape."""
+def lit(text: str) -> str:
+    """A SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _in(values: Sequence[str]) -> str:
+    return ", ".join(lit(v) for v in values)
+
+
+def _at(base: str, jp: str) -> str:
+    """The VARIANT at JSON path ``jp`` below ``base`` (``$`` is ``base`` itself).
+
+    Nested fields are addressed by one flat path from the nearest list
+    element, so the SQL text of a deep field does not repeat its parents'
+    extraction and stays linear in the size of the schema.
+    """
+    return base if jp == "$" else f"variant_get({base}, {lit(jp)}, 'variant')"
+
+
+def _kind(base: str, jp: str) -> str:
+    return f"schema_of_variant({_at(base, jp)})"
 
-    def errors(self, v: Column, path: str) -> Column:
-        raise NotImplementedError
 
+def _get(base: str, jp: str, sql_type: str) -> str:
+    return f"try_variant_get({base}, {lit(jp)}, '{sql_type}')"
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
 
+def _err(label: str, what: str) -> str:
+    return f"array({lit(f'{label}: {what}')})"
 
-def _err(path: str, what: str) -> Column:
-    return F.array(F.lit(f"{path}: {what}"))
 
+_NONE = "cast(array() as array<string>)"
 
-def _none() -> Column:
-    return F.array().cast("array<string>")
+
+def _unless(ok: str, label: str, what: str) -> str:
+    """No error when ``ok`` holds (or is unknown), else one reason."""
+    return f"CASE WHEN NOT ({ok}) THEN {_err(label, what)} ELSE {_NONE} END"
+
+
+class Spec:
+    """A node of the expected JSON shape, rendered as SQL.
+
+    ``errors`` checks the value at JSON path ``jp`` below the VARIANT
+    expression ``base``; ``label`` names it in messages and ``depth`` keeps
+    lambda variables of nested lists apart.
+    """
+
+    def errors(self, base: str, jp: str, label: str, depth: int = 0) -> str:
+        raise NotImplementedError
 
 
 @dataclass(frozen=True)
 class Str(Spec):
-    def errors(self, v, path):
-        return F.when(_kind(v) != "STRING", _err(path, "expected a string")).otherwise(_none())
+    def errors(self, base, jp, label, depth=0):
+        return _unless(f"{_kind(base, jp)} = 'STRING'", label, "expected a string")
 
 
 @dataclass(frozen=True)
 class Bool(Spec):
-    def errors(self, v, path):
-        return F.when(_kind(v) != "BOOLEAN", _err(path, "expected a boolean")).otherwise(_none())
+    def errors(self, base, jp, label, depth=0):
+        return _unless(f"{_kind(base, jp)} = 'BOOLEAN'", label, "expected a boolean")
 
 
 @dataclass(frozen=True)
 class Num(Spec):
-    def errors(self, v, path):
-        k = _kind(v)
-        ok = k.isin(_NUMERIC) | k.startswith("DECIMAL")
-        return F.when(~ok, _err(path, "expected a number")).otherwise(_none())
+    def errors(self, base, jp, label, depth=0):
+        k = _kind(base, jp)
+        return _unless(f"{k} IN ({_in(_NUMERIC)}) OR startswith({k}, 'DECIMAL')", label, "expected a number")
 
 
 @dataclass(frozen=True)
 class UInt(Spec):
-    def errors(self, v, path):
-        k = _kind(v)
-        ok = (k.isin(_INTEGRAL) | k.startswith("DECIMAL(") & k.endswith(",0)")) & (
-            F.try_variant_get(v, "$", "decimal(38,0)") >= 0
-        )
-        return F.when(~ok, _err(path, "expected a non-negative integer")).otherwise(_none())
+    def errors(self, base, jp, label, depth=0):
+        k = _kind(base, jp)
+        integral = f"{k} IN ({_in(_INTEGRAL)}) OR (startswith({k}, 'DECIMAL(') AND endswith({k}, ',0)'))"
+        ok = f"({integral}) AND {_get(base, jp, 'decimal(38,0)')} >= 0"
+        return _unless(ok, label, "expected a non-negative integer")
 
 
 @dataclass(frozen=True)
 class Time(Spec):
     """RFC 3339 text with a zone; a bare date is rejected."""
 
-    def errors(self, v, path):
-        s = F.try_variant_get(v, "$", "string")
-        ok = (_kind(v) == "STRING") & F.upper(s).rlike(RFC3339_PATTERN) & F.try_to_timestamp(
-            F.upper(s)
-        ).isNotNull()
-        return F.when(~ok, _err(path, "expected an RFC 3339 time")).otherwise(_none())
+    def errors(self, base, jp, label, depth=0):
+        s = f"upper({_get(base, jp, 'string')})"
+        ok = f"{_kind(base, jp)} = 'STRING' AND {s} RLIKE {lit(RFC3339_PATTERN)} AND try_to_timestamp({s}) IS NOT NULL"
+        return _unless(ok, label, "expected an RFC 3339 time")
 
 
 @dataclass(frozen=True)
 class Enum(Spec):
     values: tuple
 
-    def errors(self, v, path):
-        s = F.try_variant_get(v, "$", "string")
-        ok = (_kind(v) == "STRING") & s.isin(list(self.values))
-        return F.when(~ok, _err(path, "value not in " + "/".join(self.values))).otherwise(_none())
+    def errors(self, base, jp, label, depth=0):
+        ok = f"{_kind(base, jp)} = 'STRING' AND {_get(base, jp, 'string')} IN ({_in(self.values)})"
+        return _unless(ok, label, "value not in " + "/".join(self.values))
 
 
 @dataclass(frozen=True)
 class Any(Spec):
     """Free-form JSON: anything goes."""
 
-    def errors(self, v, path):
-        return _none()
+    def errors(self, base, jp, label, depth=0):
+        return _NONE
 
 
 @dataclass(frozen=True)
 class Arr(Spec):
     item: Spec
 
-    def errors(self, v, path):
-        arr = F.try_variant_get(v, "$", "array<variant>")
-        inner = F.flatten(F.transform(arr, lambda e: _value_errors(self.item, e, path + "[]")))
-        return F.when(arr.isNull(), _err(path, "expected a list")).otherwise(inner)
+    def errors(self, base, jp, label, depth=0):
+        arr = _get(base, jp, "array<variant>")
+        e = f"_e{depth}"
+        inner = f"flatten(transform({arr}, {e} -> {_value_errors(self.item, e, label + '[]', depth + 1)}))"
+        return f"CASE WHEN {arr} IS NULL THEN {_err(label, 'expected a list')} ELSE {inner} END"
 
 
 @dataclass(frozen=True)
@@ -128,16 +160,17 @@ class Obj(Spec):
     fields: dict = field(default_factory=dict)
     strict: bool = True
 
-    def errors(self, v, path):
-        as_map = F.try_variant_get(v, "$", "map<string,variant>")
+    def errors(self, base, jp, label, depth=0):
+        as_map = _get(base, jp, "map<string,variant>")
         parts = []
         if self.strict:
-            unknown = F.array_except(F.map_keys(as_map), F.array(*[F.lit(k) for k in self.fields]))
-            parts.append(F.transform(unknown, lambda k: F.concat(F.lit(f"{path}: unknown key "), k)))
+            k = f"_k{depth}"
+            unknown = f"array_except(map_keys({as_map}), array({_in(list(self.fields))}))"
+            parts.append(f"transform({unknown}, {k} -> concat({lit(f'{label}: unknown key ')}, {k}))")
         for key, (spec, presence) in self.fields.items():
-            parts.append(field_errors(v, key, spec, presence, f"{path}.{key}" if path else key))
-        body = F.concat(*parts) if len(parts) > 1 else parts[0]
-        return F.when(as_map.isNull(), _err(path or "document", "expected an object")).otherwise(body)
+            parts.append(field_errors(base, f"{jp}.{key}", spec, presence, f"{label}.{key}" if label else key, depth))
+        body = f"concat({', '.join(parts)})" if len(parts) > 1 else parts[0]
+        return f"CASE WHEN {as_map} IS NULL THEN {_err(label or 'document', 'expected an object')} ELSE {body} END"
 
 
 @dataclass(frozen=True)
@@ -146,42 +179,45 @@ class OneKey(Spec):
 
     keys: Sequence[str]
 
-    def errors(self, v, path):
-        as_map = F.try_variant_get(v, "$", "map<string,variant>")
-        present = F.size(F.array_intersect(F.map_keys(as_map), F.array(*[F.lit(k) for k in self.keys])))
-        picked = F.coalesce(*[F.variant_get(v, f"$.{k}", "variant") for k in self.keys])
-        ok = as_map.isNotNull() & (present == 1) & (_kind(picked) == "STRING")
-        return F.when(~ok, _err(path, "must hold exactly one of " + "/".join(self.keys))).otherwise(_none())
+    def errors(self, base, jp, label, depth=0):
+        as_map = _get(base, jp, "map<string,variant>")
+        present = f"size(array_intersect(map_keys({as_map}), array({_in(self.keys)})))"
+        picked = "coalesce(" + ", ".join(_at(base, f"{jp}.{k}") for k in self.keys) + ")"
+        ok = f"{as_map} IS NOT NULL AND {present} = 1 AND schema_of_variant({picked}) = 'STRING'"
+        return _unless(ok, label, "must hold exactly one of " + "/".join(self.keys))
 
 
-def _value_errors(spec: Spec, v: Column, path: str) -> Column:
-    """Errors of a list element: list items may not be null."""
-    return F.when(F.is_variant_null(v), _err(path, "null item")).otherwise(spec.errors(v, path))
+def _value_errors(spec: Spec, e: str, label: str, depth: int) -> str:
+    """Errors of a list element ``e``: list items may not be null."""
+    return f"CASE WHEN is_variant_null({e}) THEN {_err(label, 'null item')} ELSE {spec.errors(e, '$', label, depth)} END"
 
 
-def field_errors(obj: Column, key: str, spec: Spec, presence: str, path: str) -> Column:
-    v = F.variant_get(obj, f"$.{key}", "variant")
-    absent = v.isNull()
-    null = F.is_variant_null(v)
-    checked = spec.errors(v, path)
+def field_errors(base: str, jp: str, spec: Spec, presence: str, label: str, depth: int = 0) -> str:
+    v = _at(base, jp)
+    checked = spec.errors(base, jp, label, depth)
     if presence == REQUIRED:
         return (
-            F.when(absent, _err(path, "missing"))
-            .when(null, _err(path, "null"))
-            .otherwise(checked)
+            f"CASE WHEN {v} IS NULL THEN {_err(label, 'missing')} "
+            f"WHEN is_variant_null({v}) THEN {_err(label, 'null')} ELSE {checked} END"
         )
     if presence == DEFAULTED:
-        return F.when(absent, _none()).when(null, _err(path, "null")).otherwise(checked)
-    return F.when(absent | null, _none()).otherwise(checked)
+        return f"CASE WHEN {v} IS NULL THEN {_NONE} WHEN is_variant_null({v}) THEN {_err(label, 'null')} ELSE {checked} END"
+    return f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN {_NONE} ELSE {checked} END"
 
 
-def document_errors(text: Column, doc: Column, spec: Spec) -> Column:
-    """All reasons a JSON text fails ``spec``; empty exactly when it passes.
+def document_errors(doc: str, spec: Spec) -> Column:
+    """All reasons the VARIANT column named ``doc`` fails ``spec``; empty exactly when it passes.
 
-    ``doc`` is ``try_parse_json(text)``; a null there means the text is not
+    ``doc`` holds ``try_parse_json(text)``; a null there means the text is not
     JSON at all (truncated, or with a repeated key).
     """
-    return F.when(doc.isNull(), _err("document", "not parseable JSON")).otherwise(spec.errors(doc, ""))
+    sql = f"CASE WHEN {doc} IS NULL THEN {_err('document', 'not parseable JSON')} ELSE {spec.errors(doc, '$', '')} END"
+    return F.expr(sql)
+
+
+def value_errors(doc: str, spec: Spec, label: str) -> Column:
+    """Reasons the VARIANT column named ``doc`` fails ``spec``, reported under ``label``."""
+    return F.expr(spec.errors(doc, "$", label))
 
 
 def req(spec: Spec):

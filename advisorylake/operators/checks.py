@@ -35,3 +35,36 @@ def fail_on_rows(result: DataFrame, offenders: DataFrame, message: str) -> DataF
 def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys occurring in more than one row, with their count ``n``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+
+
+def batch_problems(checked: DataFrame, keys: list[Column], bad: Column) -> Column:
+    """Number of bad rows plus repeated good keys, as one scalar from one pass.
+
+    Bad rows are grouped under a null key, good rows under ``keys``; the
+    per-key partial counts are combined inside each task before the shuffle,
+    so a key with many rows never lands whole on one task.
+    """
+    good = ~bad
+    key = F.when(good, F.struct(*keys))
+    per_key = checked.groupBy(key.alias("_key")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(bad).alias("_bad")
+    )
+    return per_key.agg(
+        F.coalesce(F.sum("_bad"), F.lit(0))
+        + F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1))
+    ).scalar()
+
+
+def rows_where(df: DataFrame, flag: str, keep: bool = True) -> DataFrame:
+    """Rows of ``df`` whose boolean column ``flag`` is ``keep``, filtered where they are.
+
+    A plain ``filter`` on a column computed from a parsed document is pushed
+    below the projection that computes it, and the optimizer then inlines
+    the parse into every reference of the check: one row would be parsed
+    once per schema field, before the rows are spread over the cores. Here
+    the rows pass through a generator instead, which the optimizer does not
+    push predicates through, so each document is parsed and checked once.
+    """
+    cond = (lambda r: r[flag]) if keep else (lambda r: ~r[flag])
+    packed = F.array(F.struct(*[F.col(c) for c in df.columns]))
+    return df.select(F.inline(F.filter(packed, cond)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from advisorylake.functions.text import document_from_patch
 from advisorylake.functions.times import parse_rfc3339
 from advisorylake.operators import changes, merge
-from advisorylake.operators.checks import count_of, fail_when
+from advisorylake.operators.checks import count_of, fail_when, rows_where
 from advisorylake.plans import ghsa
 from advisorylake.session import prepare, read_table
 from advisorylake.sources import archive
@@ -76,7 +76,7 @@ def patch_documents(compact: DataFrame) -> DataFrame:
         modified.alias("modified"),
         F.col("text").alias("document"),
     )
-    bad = checked.filter(~F.col("valid") | F.col("text").isNull())
+    bad = rows_where(checked.withColumn("_bad", ~F.col("valid") | F.col("text").isNull()), "_bad")
     return fail_when(rows, count_of(bad) > 0, "an added advisory has no patch or an invalid document")
 
 
@@ -118,6 +118,17 @@ def delete_report(table: DataFrame, compact: DataFrame) -> DataFrame:
     )
 
 
+def needs_reload(recent: DataFrame, compact: DataFrame) -> bool:
+    """Whether the incremental sync must give way to a full reload.
+
+    True when a commit in range has neither date or a winning change asks
+    for a reload. Both tests read one aggregate row; no data reaches the
+    driver.
+    """
+    undated = recent.filter(changes.commit_time(recent).isNull()).limit(1).count() > 0
+    return undated or compact.filter(F.col("action") == "reload").limit(1).count() > 0
+
+
 def sync_ghsa_repo(spark: SparkSession, data_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:
     """Both GitHub classes brought up to date from commits since ``since``.
 
@@ -127,14 +138,10 @@ def sync_ghsa_repo(spark: SparkSession, data_dir: str, since: str = DEFAULT_SINC
     leaves the stored state as it is.
     """
     commits = _commits(spark, data_dir)
-    recent = commits.filter(
-        changes.commit_time(commits).isNull() | (changes.commit_time(commits) >= F.to_timestamp(F.lit(since)))
-    )
+    when = changes.commit_time(commits)
+    recent = commits.filter(when.isNull() | (when >= F.to_timestamp(F.lit(since))))
     compact = compacted(recent.filter(changes.commit_time(recent).isNotNull()))
-    reload = (count_of(changes.undated_commits(recent)) > 0) | (
-        count_of(compact.filter(F.col("action") == "reload")) > 0
-    )
     loaded = ghsa.load_ghsa_repo(spark, data_dir)
-    full = loaded.select("review_class", "id", "published", "modified", "data", F.lit("archive").alias("origin"))
-    incremental = apply_compacted(loaded, compact)
-    return full.filter(reload).unionByName(incremental.filter(~reload))
+    if needs_reload(recent, compact):
+        return loaded.select("review_class", "id", "published", "modified", "data", F.lit("archive").alias("origin"))
+    return apply_compacted(loaded, compact)

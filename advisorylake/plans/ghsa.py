@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advisorylake.functions.times import parse_rfc3339
-from advisorylake.operators.checks import count_of, fail_when, repeated_keys
+from advisorylake.operators.checks import batch_problems, fail_when, rows_where
 from advisorylake.operators.dedupe import keep_last
 from advisorylake.session import prepare, read_table
 from advisorylake.sources import archive, ghsa_api
@@ -55,7 +55,7 @@ def ghsa_batch(members: DataFrame) -> DataFrame:
     doc = F.col("doc")
     modified = parse_rfc3339(F.try_variant_get(doc, "$.modified", "string"))
     published = parse_rfc3339(F.try_variant_get(doc, "$.published", "string"))
-    rows = checked.filter("valid").select(
+    rows = rows_where(checked, "valid").select(
         "review_class",
         F.try_variant_get(doc, "$.id", "string").alias("id"),
         F.coalesce(published, modified).alias("published"),
@@ -63,15 +63,15 @@ def ghsa_batch(members: DataFrame) -> DataFrame:
         archive.ghsa_document(doc).alias("data"),
     )
     id_text = F.try_variant_get(doc, "$.id", "string")
-    too_long = checked.filter(
-        (F.schema_of_variant(F.variant_get(doc, "$.id", "variant")) == "STRING")
-        & (F.char_length(id_text) > archive.GHSA_ID_LIMIT)
+    too_long = (F.schema_of_variant(F.variant_get(doc, "$.id", "variant")) == "STRING") & (
+        F.char_length(id_text) > archive.GHSA_ID_LIMIT
     )
-    repeated = repeated_keys(rows, ["review_class", "id"])
+    # Invalid members are skipped, except that an over-long id aborts; valid
+    # members must not repeat an id within their class.
+    counted = rows_where(checked.withColumn("_too_long", too_long).withColumn("_counted", F.col("valid") | F.col("_too_long")), "_counted")
+    problems = batch_problems(counted, [F.col("review_class"), id_text], F.col("_too_long"))
     return fail_when(
-        rows,
-        (count_of(too_long) > 0) | (count_of(repeated) > 0),
-        "GitHub archive load aborted: an id over 19 characters or an id repeated in a class",
+        rows, problems > 0, "GitHub archive load aborted: an id over 19 characters or an id repeated in a class"
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from advisorylake.functions.text import without_trailing_slash
 from advisorylake.operators import freshness, merge
-from advisorylake.operators.checks import count_of, fail_when, repeated_keys
+from advisorylake.operators.checks import batch_problems, count_of, fail_when
 from advisorylake.operators.dedupe import keep_first
 from advisorylake.session import new_work_dir, prepare, read_table
 from advisorylake.sinks.envelope_csv import read_envelope_csv, write_envelope_csv
@@ -49,13 +49,8 @@ def osv_batch(members: DataFrame) -> DataFrame:
     """The archive as envelope rows; computing it fails on any invalid member or repeated id."""
     checked = archive.validate_osv(members)
     rows = archive.envelope(checked)
-    invalid = checked.filter(~F.col("valid"))
-    repeated = repeated_keys(rows, ["id"])
-    return fail_when(
-        rows,
-        (count_of(invalid) > 0) | (count_of(repeated) > 0),
-        "OSV archive load aborted: an invalid member or a repeated id",
-    )
+    problems = batch_problems(checked, [F.try_variant_get("doc", "$.id", "string")], ~F.col("valid"))
+    return fail_when(rows, problems > 0, "OSV archive load aborted: an invalid member or a repeated id")
 
 
 def load_osv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +60,13 @@ def load_osv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_osv_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after merging the archive, newer copies only."""
-    return merge.upsert_if_newer(_store(spark, data_dir), load_osv(spark, data_dir), origin=True)
+    # load_osv already fails on a repeated id, so the merge need not check again.
+    return merge.upsert_if_newer(_store(spark, data_dir), load_osv(spark, data_dir), origin=True, checked=True)
 
 
 def osv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after overwriting it with every archive advisory."""
-    return merge.upsert(_store(spark, data_dir), load_osv(spark, data_dir), origin=True)
+    return merge.upsert(_store(spark, data_dir), load_osv(spark, data_dir), origin=True, checked=True)
 
 
 def append_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

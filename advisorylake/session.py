@@ -24,8 +24,25 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """Read one landed table ``<data_dir>/<name>.parquet``, spread over the cores."""
+    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` with at least one partition per core.
+
+    Feed tables hold few, large rows (a page of 100 records, a whole JSON
+    document), and a small file is one row group, so Spark reads it as one
+    task and every per-record check would run on one core. A scan with fewer
+    partitions than the default parallelism is redistributed round-robin. The
+    rule only fires when the input has fewer splits than the cluster has
+    cores, so it never shuffles more than one read wave of data; a large
+    table already arrives in many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _is_local(spark: SparkSession) -> bool:

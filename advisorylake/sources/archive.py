@@ -28,6 +28,7 @@ from advisorylake.functions.jsonrules import (
 )
 from advisorylake.functions.text import id_from_path
 from advisorylake.functions.times import parse_rfc3339
+from advisorylake.operators.checks import rows_where
 
 # Longest id each archive accepts, in characters.
 OSV_ID_LIMIT = 48
@@ -143,7 +144,7 @@ def check_documents(members: DataFrame, spec: Obj, id_limit: int) -> DataFrame:
     too_long = F.when(
         F.char_length(doc_id) > id_limit, F.array(F.lit(f"id: longer than {id_limit} characters"))
     ).otherwise(F.array().cast("array<string>"))
-    errors = F.concat(document_errors(F.col("text"), F.col("doc"), spec), too_long)
+    errors = F.concat(document_errors("doc", spec), too_long)
     return parsed.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
 
 
@@ -160,7 +161,7 @@ def validate_osv(members: DataFrame) -> DataFrame:
 def typed_osv(checked: DataFrame) -> DataFrame:
     """Typed advisory columns of valid checked members."""
     doc = F.col("doc")
-    return checked.filter("valid").select(
+    return rows_where(checked, "valid").select(
         "path",
         F.try_variant_get(doc, "$.id", "string").alias("id"),
         parse_rfc3339(F.try_variant_get(doc, "$.modified", "string")).alias("modified"),
@@ -182,7 +183,7 @@ def envelope(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
     doc = F.col("doc")
     modified = parse_rfc3339(F.try_variant_get(doc, "$.modified", "string"))
     published = parse_rfc3339(F.try_variant_get(doc, "$.published", "string"))
-    return checked.filter("valid").select(
+    return rows_where(checked, "valid").select(
         *(keep or []),
         F.try_variant_get(doc, "$.id", "string").alias("id"),
         F.coalesce(published, modified).alias("published"),
@@ -225,7 +226,7 @@ def typed_ghsa(checked: DataFrame) -> DataFrame:
     """Typed GitHub review and weakness fields of valid checked members."""
     doc = F.col("doc")
     spec = F.variant_get(doc, "$.database_specific", "variant")
-    return checked.filter("valid").select(
+    return rows_where(checked, "valid").select(
         "review_class",
         F.try_variant_get(doc, "$.id", "string").alias("id"),
         F.coalesce(F.try_variant_get(spec, "$.cwe_ids", "array<string>"), F.array().cast("array<string>")).alias(

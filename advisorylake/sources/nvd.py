@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advisorylake.functions.jsonrules import Arr, Bool, Num, Obj, Str, dflt, document_errors, req
+from advisorylake.functions.jsonrules import Arr, Bool, Num, Obj, Str, dflt, req, value_errors
+from advisorylake.operators.checks import rows_where
 from advisorylake.schemas import NVD_CVE
 
 _LANG_TEXT = Obj({"lang": req(Str()), "value": req(Str())}, strict=False)
@@ -133,14 +134,17 @@ def nvd_elements(pages: DataFrame) -> DataFrame:
             "pos", "element"
         ),
     )
-    cve = F.variant_get("element", "$.cve", "variant")
+    with_cve = exploded.select(
+        "page_no", F.col("pos").cast("int").alias("pos"), F.variant_get("element", "$.cve", "variant").alias("cve")
+    )
+    cve = F.col("cve")
     errors = F.when(cve.isNull() | F.is_variant_null(cve), F.array(F.lit("cve: missing"))).otherwise(
-        document_errors(F.lit(""), cve, NVD_SPEC)
+        value_errors("cve", NVD_SPEC, "")
     )
-    return exploded.select(
+    return with_cve.select(
         "page_no",
-        F.col("pos").cast("int").alias("pos"),
-        cve.alias("cve"),
+        "pos",
+        "cve",
         _text(cve, "$.id").alias("id"),
         _text(cve, "$.lastModified").alias("last_modified"),
         errors.alias("errors"),
@@ -161,13 +165,11 @@ def read_nvd(pages: DataFrame) -> DataFrame:
 
 def valid_cves(pages: DataFrame) -> DataFrame:
     """Valid elements with the record read into typed columns under ``cve``."""
-    return (
-        nvd_elements(pages)
-        .filter("valid")
-        .select("page_no", "pos", "id", F.try_variant_get("cve", "$", NVD_CVE).alias("cve"))
+    return rows_where(nvd_elements(pages), "valid").select(
+        "page_no", "pos", "id", F.try_variant_get("cve", "$", NVD_CVE).alias("cve")
     )
 
 
 def quarantine(pages: DataFrame) -> DataFrame:
     """Rejected elements with page, position and every reason."""
-    return nvd_elements(pages).filter(~F.col("valid")).select("page_no", "pos", "id", "errors")
+    return rows_where(nvd_elements(pages), "valid", keep=False).select("page_no", "pos", "id", "errors")

@@ -103,13 +103,22 @@ def _review_class(path: Column) -> Column:
     )
 
 
+def newest_events(evts: DataFrame) -> DataFrame:
+    """Per path the event that wins: newest commit, later-listed on a tie, then earlier file position.
+
+    The order is total and the pick is an aggregate, so merging winners of
+    separate batches gives the same winners as one pass over all events.
+    """
+    order = [F.col("commit_time"), F.col("list_pos"), -F.col("file_pos"), -F.col("sub")]
+    return keep_last(evts, ["path"], order)
+
+
 def compact(evts: DataFrame) -> DataFrame:
     """One row per path: the newest event's action, with class, id and winning commit.
 
     Carries the winning event's ``patch`` for recovering added documents.
     """
-    order = [F.col("commit_time"), F.col("list_pos"), -F.col("file_pos"), -F.col("sub")]
-    winners = keep_last(evts, ["path"], order)
+    winners = newest_events(evts)
     return winners.select(
         "path",
         _review_class(F.col("path")).alias("review_class"),

@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorylake.functions.text import strip_ws
 from advisorylake.plans import exploits, ghsa, nvd, osv
 from advisorylake.session import prepare, read_table
-
-
-def feed_marks(runs: DataFrame) -> DataFrame:
-    """Per feed (trimmed, lower-cased) the start of its latest successful run."""
-    ok = runs.filter(F.col("succeeded") == F.lit(True))
-    return ok.groupBy(F.lower(strip_ws(F.col("feed"))).alias("feed")).agg(F.max("started_at").alias("mark"))
+from advisorylake.sinks.runs import feed_marks
 
 
 def sync_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,3 +36,11 @@ def parse_utc(text: Column) -> Column:
 def format_rfc3339(ts: Column) -> Column:
     """A timestamp as RFC 3339 text in UTC with all microsecond digits."""
     return F.date_format(ts, RFC3339_MICROS)
+
+def rfc3339_utc_sql(text: str) -> str:
+    """Reference SQL (DuckDB) for ``parse_rfc3339``: RFC 3339 text as a UTC timestamp, else NULL."""
+    up = f"upper({text})"
+    return (
+        f"CASE WHEN regexp_matches({up}, '{RFC3339_PATTERN}') "
+        f"THEN timezone('UTC', try_cast(regexp_replace({up}, '([.][0-9]{{6}})[0-9]+', '\\1') AS TIMESTAMPTZ)) END"
+    )

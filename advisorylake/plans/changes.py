@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advisorylake.functions.text import document_from_patch
-from advisorylake.functions.times import parse_rfc3339
+from advisorylake.functions.times import parse_rfc3339, rfc3339_utc_sql
 from advisorylake.operators import changes, merge
 from advisorylake.operators.checks import count_of, fail_when, rows_where
 from advisorylake.plans import ghsa
@@ -145,3 +145,68 @@ def sync_ghsa_repo(spark: SparkSession, data_dir: str, since: str = DEFAULT_SINC
     if needs_reload(recent, compact):
         return loaded.select("review_class", "id", "published", "modified", "data", F.lit("archive").alias("origin"))
     return apply_compacted(loaded, compact)
+
+_COMMIT_TIME_SQL = (
+    f"CASE WHEN committer_date IS NOT NULL THEN {rfc3339_utc_sql('committer_date')} "
+    f"ELSE {rfc3339_utc_sql('author_date')} END"
+)
+
+# Reference SQL (DuckDB, tables as views) for commits_since.
+COMMITS_SINCE_SQL = f"""
+SELECT * FROM (
+  SELECT commit_url, {_COMMIT_TIME_SQL} AS commit_time, CAST(len(files) AS INTEGER) AS n_files FROM repo_commits
+) WHERE commit_time >= TIMESTAMP '2026-11-01 00:00:00'
+"""
+
+# Reference SQL for order_commits.
+ORDER_COMMITS_SQL = f"""
+SELECT commit_url, commit_time, row_number() OVER (ORDER BY commit_time DESC, list_pos DESC) AS rank
+FROM (SELECT commit_url, list_pos, {_COMMIT_TIME_SQL} AS commit_time FROM repo_commits)
+WHERE commit_time IS NOT NULL
+"""
+
+# Reference SQL for read_commit_files.
+READ_COMMIT_FILES_SQL = f"""
+SELECT commit_url, list_pos, CAST(i - 1 AS INTEGER) AS file_pos, f.filename AS filename, f.status AS status,
+       f.patch AS patch, f.previous_filename AS previous_filename, commit_time
+FROM (SELECT commit_url, list_pos, {_COMMIT_TIME_SQL} AS commit_time,
+             unnest(files) AS f, generate_subscripts(files, 1) AS i
+      FROM repo_commits)
+WHERE starts_with(f.filename, 'advisories/') AND ends_with(f.filename, '.json')
+"""
+
+_EVENTS_SQL = f"""
+SELECT filename AS path,
+       CASE status WHEN 'added' THEN 'add' WHEN 'modified' THEN 'update' WHEN 'removed' THEN 'delete'
+                   WHEN 'renamed' THEN 'update' ELSE 'reload' END AS action,
+       0 AS sub, commit_url, list_pos, file_pos, commit_time
+FROM ({READ_COMMIT_FILES_SQL}) WHERE commit_time IS NOT NULL
+UNION ALL
+SELECT previous_filename, 'delete', 1, commit_url, list_pos, file_pos, commit_time
+FROM ({READ_COMMIT_FILES_SQL})
+WHERE commit_time IS NOT NULL AND status = 'renamed' AND previous_filename IS NOT NULL
+"""
+
+_WINNERS_SQL = f"""
+SELECT path, regexp_extract(path, '(?:^|/)advisories/([^/]*)', 1) AS review_class,
+       regexp_replace(regexp_extract(path, '[^/]*$'), '\\.json$', '') AS id, action, commit_url
+FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY commit_time DESC, list_pos DESC, file_pos, sub) AS rn
+      FROM ({_EVENTS_SQL}))
+WHERE rn = 1
+"""
+
+# Reference SQL for compact_changes.
+COMPACT_CHANGES_SQL = _WINNERS_SQL
+
+# Reference SQL for change_summary.
+CHANGE_SUMMARY_SQL = f"""
+WITH classes AS (SELECT * FROM (VALUES ('github-reviewed'), ('unreviewed')) AS t(review_class)),
+w AS (SELECT review_class, count_if(action = 'add') AS adds, count_if(action = 'update') AS updates,
+             count_if(action = 'delete') AS deletes, count_if(action = 'reload') AS reloads, count(*) AS winners
+      FROM ({_WINNERS_SQL}) GROUP BY 1),
+e AS (SELECT regexp_extract(path, '(?:^|/)advisories/([^/]*)', 1) AS review_class, count(*) AS n_events
+      FROM ({_EVENTS_SQL}) GROUP BY 1)
+SELECT c.review_class, coalesce(adds, 0) AS adds, coalesce(updates, 0) AS updates, coalesce(deletes, 0) AS deletes,
+       coalesce(reloads, 0) AS reloads, coalesce(n_events, 0) - coalesce(winners, 0) AS superseded
+FROM classes c LEFT JOIN w USING (review_class) LEFT JOIN e USING (review_class)
+"""

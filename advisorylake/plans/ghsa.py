@@ -123,3 +123,15 @@ def ghsa_modified_since_day(
     return rows.filter((F.col("review_type") == review_type) & (F.col("updated_at") >= day)).select(
         "page_no", "pos", "ghsa_id", "updated_at"
     )
+
+# Reference SQL (DuckDB, tables as views) for route_by_review.
+ROUTE_BY_REVIEW_SQL = """
+SELECT path,
+       CASE WHEN starts_with(path, 'advisory-database-main/advisories/github-reviewed')
+            THEN 'github-reviewed' ELSE 'unreviewed' END AS review_class,
+       regexp_replace(regexp_extract(path, '[^/]*$'), '\\.json$', '') AS id
+FROM ghsa_members
+WHERE ends_with(path, '.json')
+  AND (starts_with(path, 'advisory-database-main/advisories/github-reviewed')
+       OR starts_with(path, 'advisory-database-main/advisories/unreviewed'))
+"""

@@ -204,3 +204,14 @@ def cves_in_time_range(
     return cves.select("id", parse_utc(F.col("published")).alias("published")).filter(
         F.col("published").between(F.to_timestamp(F.lit(lo)), F.to_timestamp(F.lit(hi)))
     )
+
+# Reference SQL (DuckDB, tables as views) for read_epss.
+READ_EPSS_SQL = """
+SELECT response_no, CAST(i - 1 AS INTEGER) AS pos,
+       json_extract_string(item, '$.cve') AS cve, json_extract_string(item, '$.epss') AS epss,
+       json_extract_string(item, '$.percentile') AS percentile, json_extract_string(item, '$.date') AS date
+FROM (SELECT response_no, unnest(json_extract(body, '$.data[*]')) AS item,
+             generate_subscripts(json_extract(body, '$.data[*]'), 1) AS i
+      FROM epss_responses
+      WHERE json_valid(body) AND json_type(body, '$.data') = 'ARRAY')
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advisorylake.functions.text import without_trailing_slash
+from advisorylake.functions.times import rfc3339_utc_sql
 from advisorylake.operators import freshness, merge
 from advisorylake.operators.checks import batch_problems, count_of, fail_when
 from advisorylake.operators.dedupe import keep_first
@@ -177,3 +178,60 @@ def delete_stale_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table without the advisories the refresh plan marks stale."""
     stale = sync_osv(spark, data_dir).filter(F.col("status") == "stale").select("id")
     return merge.delete_by_key(_store(spark, data_dir).select("id", "published", "modified"), stale)
+
+def _clean_loc_sql(text: str) -> str:
+    out = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+    for entity, char in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")]:
+        out = f"replace({out}, '{entity}', '{char}')"
+    return out
+
+
+def _lastmod_sql(text: str) -> str:
+    trimmed = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"CASE WHEN {text} IS NULL OR {trimmed} = '' THEN TIMESTAMP '1970-01-01 00:00:00' "
+        f"ELSE {rfc3339_utc_sql(trimmed)} END"
+    )
+
+
+def _sitemaps_changed_sql(mark: str) -> str:
+    return f"""
+SELECT * FROM (SELECT {_clean_loc_sql('loc')} AS loc, {_lastmod_sql('lastmod')} AS lastmod FROM sitemap_index)
+WHERE lastmod > TIMESTAMP '{mark}'
+"""
+
+
+def _manifest_sql(mark: str) -> str:
+    return f"""
+SELECT id, loc, lastmod FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY pos DESC) AS rn FROM (
+    SELECT pos, list_extract(list_filter(string_split({_clean_loc_sql('loc')}, '/'), lambda x: x <> ''), -1) AS id,
+           {_clean_loc_sql('loc')} AS loc, {_lastmod_sql('lastmod')} AS lastmod
+    FROM sitemap_urls
+    WHERE sitemap_loc IN (SELECT loc FROM ({_sitemaps_changed_sql(mark)}))
+  ) WHERE id IS NOT NULL AND lastmod > TIMESTAMP '{mark}'
+) WHERE rn = 1
+"""
+
+
+# Reference SQL (DuckDB, tables as views) for sitemaps_changed at the default mark.
+SITEMAPS_CHANGED_SQL = _sitemaps_changed_sql("2026-06-01 00:00:00")
+
+# Reference SQL for osv_manifest at the default mark.
+OSV_MANIFEST_SQL = _manifest_sql("2026-06-01 00:00:00")
+
+# Reference SQL for classify_freshness: the manifest since the epoch against the store.
+CLASSIFY_FRESHNESS_SQL = f"""
+SELECT m.id,
+       CASE WHEN s.id IS NULL THEN 'Entry does not exist'
+            WHEN m.lastmod > timezone('UTC', s.modified) THEN 'Input is more recent'
+            ELSE 'Entry exists but is up-to-date' END AS status
+FROM ({_manifest_sql("1970-01-01 00:00:00")}) m LEFT JOIN advisory_store s ON m.id = s.id
+"""
+
+# Reference SQL for freshness_counts.
+FRESHNESS_COUNTS_SQL = f"""
+SELECT s.status, coalesce(n, 0) AS n
+FROM (VALUES ('Entry does not exist'), ('Input is more recent'), ('Entry exists but is up-to-date')) AS s(status)
+LEFT JOIN (SELECT status, count(*) AS n FROM ({CLASSIFY_FRESHNESS_SQL}) GROUP BY status) c USING (status)
+"""

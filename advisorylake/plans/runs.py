@@ -40,3 +40,12 @@ def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(by_class)
         .unionByName(one("exploits", exploits.sync_exploits(spark, data_dir)))
     )
+
+# Reference SQL (DuckDB, tables as views) for sync_progress.
+SYNC_PROGRESS_SQL = """
+SELECT lower(regexp_replace(feed, '^\\s+|\\s+$', '', 'g')) AS feed,
+       timezone('UTC', max(started_at)) AS mark
+FROM sync_runs
+WHERE succeeded
+GROUP BY 1
+"""

@@ -6,7 +6,8 @@ stopped backfill restarts after the last staged batch. The live table is
 only written once the stream has staged every landed page; it is then
 replaced, in one committed version, by the deduplicated staging contents.
 The staging folder is then retired with a ``_PUBLISHED`` marker, so a later
-run starts a new backfill instead of republishing it.
+run starts a new backfill instead of republishing it. A backfill that ran
+start to finish in one run removes the staging folder it made.
 """
 
 from __future__ import annotations
@@ -46,10 +47,16 @@ def staged_table(spark: SparkSession, store: TableStore) -> DataFrame:
     return latest_api_rows(ghsa_api.advisories(ghsa_api.check_pages(staged)))
 
 
-def publish(spark: SparkSession, store: TableStore) -> str:
-    """Replace the live table with the staged backfill, then retire the staging folder."""
+def publish(spark: SparkSession, store: TableStore, drop_staging: bool = False) -> str:
+    """Replace the live table with the staged backfill, then retire the staging folder.
+
+    The folder is marked ``_PUBLISHED``; it is also removed when
+    ``drop_staging`` says this run created it.
+    """
     path = store.write(LIVE, staged_table(spark, store), partition_by=["review_class"])
     store.mark(STAGING, PUBLISHED)
+    if drop_staging:
+        store.drop(STAGING)
     return path
 
 
@@ -59,5 +66,6 @@ def run_backfill(
     """Stage all landed pages (resuming a stopped run), publish, and return the live table."""
     if store.has_mark(STAGING, PUBLISHED):
         raise RuntimeError("this staging folder was already published; start a backfill in a new folder")
+    resumed = store.folder_exists(STAGING)
     stage_pages(spark, source, store, checkpoint, files_per_batch)
-    return spark.read.parquet(publish(spark, store))
+    return spark.read.parquet(publish(spark, store, drop_staging=not resumed))

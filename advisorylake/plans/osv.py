@@ -235,3 +235,17 @@ SELECT s.status, coalesce(n, 0) AS n
 FROM (VALUES ('Entry does not exist'), ('Input is more recent'), ('Entry exists but is up-to-date')) AS s(status)
 LEFT JOIN (SELECT status, count(*) AS n FROM ({CLASSIFY_FRESHNESS_SQL}) GROUP BY status) c USING (status)
 """
+
+# Reference SQL (DuckDB, tables as views) for osv_id_length: string ids longer than their feed allows.
+OSV_ID_LENGTH_SQL = """
+SELECT archive, path, id, CAST(length(id) AS INTEGER) AS n_chars FROM (
+  SELECT 'osv' AS archive, path, text, 48 AS id_limit FROM osv_members WHERE ends_with(path, '.json')
+  UNION ALL
+  SELECT 'ghsa', path, text, 19 FROM ghsa_members
+  WHERE ends_with(path, '.json')
+    AND (starts_with(path, 'advisory-database-main/advisories/github-reviewed')
+         OR starts_with(path, 'advisory-database-main/advisories/unreviewed'))
+) m, LATERAL (SELECT CASE WHEN json_valid(text) AND json_type(text, '$.id') = 'VARCHAR'
+                          THEN json_extract_string(text, '$.id') END AS id)
+WHERE id IS NOT NULL AND length(id) > id_limit
+"""

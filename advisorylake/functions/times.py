@@ -38,7 +38,7 @@ def format_rfc3339(ts: Column) -> Column:
     return F.date_format(ts, RFC3339_MICROS)
 
 def rfc3339_utc_sql(text: str) -> str:
-    """Reference SQL (DuckDB) for ``parse_rfc3339``: RFC 3339 text as a UTC timestamp, else NULL."""
+    """DuckDB SQL equal to ``parse_rfc3339``: RFC 3339 text as a UTC timestamp, else NULL."""
     up = f"upper({text})"
     return (
         f"CASE WHEN regexp_matches({up}, '{RFC3339_PATTERN}') "

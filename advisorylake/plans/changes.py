@@ -151,21 +151,21 @@ _COMMIT_TIME_SQL = (
     f"ELSE {rfc3339_utc_sql('author_date')} END"
 )
 
-# Reference SQL (DuckDB, tables as views) for commits_since.
+# DuckDB SQL (tables as views) stating the result of commits_since.
 COMMITS_SINCE_SQL = f"""
 SELECT * FROM (
   SELECT commit_url, {_COMMIT_TIME_SQL} AS commit_time, CAST(len(files) AS INTEGER) AS n_files FROM repo_commits
 ) WHERE commit_time >= TIMESTAMP '2026-11-01 00:00:00'
 """
 
-# Reference SQL for order_commits.
+# DuckDB SQL stating the result of order_commits.
 ORDER_COMMITS_SQL = f"""
 SELECT commit_url, commit_time, row_number() OVER (ORDER BY commit_time DESC, list_pos DESC) AS rank
 FROM (SELECT commit_url, list_pos, {_COMMIT_TIME_SQL} AS commit_time FROM repo_commits)
 WHERE commit_time IS NOT NULL
 """
 
-# Reference SQL for read_commit_files.
+# DuckDB SQL stating the result of read_commit_files.
 READ_COMMIT_FILES_SQL = f"""
 SELECT commit_url, list_pos, CAST(i - 1 AS INTEGER) AS file_pos, f.filename AS filename, f.status AS status,
        f.patch AS patch, f.previous_filename AS previous_filename, commit_time
@@ -195,10 +195,10 @@ FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY commit_time DESC,
 WHERE rn = 1
 """
 
-# Reference SQL for compact_changes.
+# DuckDB SQL stating the result of compact_changes.
 COMPACT_CHANGES_SQL = _WINNERS_SQL
 
-# Reference SQL for change_summary.
+# DuckDB SQL stating the result of change_summary.
 CHANGE_SUMMARY_SQL = f"""
 WITH classes AS (SELECT * FROM (VALUES ('github-reviewed'), ('unreviewed')) AS t(review_class)),
 w AS (SELECT review_class, count_if(action = 'add') AS adds, count_if(action = 'update') AS updates,

@@ -124,7 +124,7 @@ def ghsa_modified_since_day(
         "page_no", "pos", "ghsa_id", "updated_at"
     )
 
-# Reference SQL (DuckDB, tables as views) for route_by_review.
+# DuckDB SQL (tables as views) stating the result of route_by_review.
 ROUTE_BY_REVIEW_SQL = """
 SELECT path,
        CASE WHEN starts_with(path, 'advisory-database-main/advisories/github-reviewed')

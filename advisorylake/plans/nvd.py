@@ -205,7 +205,7 @@ def cves_in_time_range(
         F.col("published").between(F.to_timestamp(F.lit(lo)), F.to_timestamp(F.lit(hi)))
     )
 
-# Reference SQL (DuckDB, tables as views) for read_epss.
+# DuckDB SQL (tables as views) stating the result of read_epss.
 READ_EPSS_SQL = """
 SELECT response_no, CAST(i - 1 AS INTEGER) AS pos,
        json_extract_string(item, '$.cve') AS cve, json_extract_string(item, '$.epss') AS epss,

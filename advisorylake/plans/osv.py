@@ -214,13 +214,13 @@ SELECT id, loc, lastmod FROM (
 """
 
 
-# Reference SQL (DuckDB, tables as views) for sitemaps_changed at the default mark.
+# DuckDB SQL (tables as views) stating the result of sitemaps_changed at the default mark.
 SITEMAPS_CHANGED_SQL = _sitemaps_changed_sql("2026-06-01 00:00:00")
 
-# Reference SQL for osv_manifest at the default mark.
+# DuckDB SQL stating the result of osv_manifest at the default mark.
 OSV_MANIFEST_SQL = _manifest_sql("2026-06-01 00:00:00")
 
-# Reference SQL for classify_freshness: the manifest since the epoch against the store.
+# DuckDB SQL stating the result of classify_freshness: the manifest since the epoch against the store.
 CLASSIFY_FRESHNESS_SQL = f"""
 SELECT m.id,
        CASE WHEN s.id IS NULL THEN 'Entry does not exist'
@@ -229,14 +229,14 @@ SELECT m.id,
 FROM ({_manifest_sql("1970-01-01 00:00:00")}) m LEFT JOIN advisory_store s ON m.id = s.id
 """
 
-# Reference SQL for freshness_counts.
+# DuckDB SQL stating the result of freshness_counts.
 FRESHNESS_COUNTS_SQL = f"""
 SELECT s.status, coalesce(n, 0) AS n
 FROM (VALUES ('Entry does not exist'), ('Input is more recent'), ('Entry exists but is up-to-date')) AS s(status)
 LEFT JOIN (SELECT status, count(*) AS n FROM ({CLASSIFY_FRESHNESS_SQL}) GROUP BY status) c USING (status)
 """
 
-# Reference SQL (DuckDB, tables as views) for osv_id_length: string ids longer than their feed allows.
+# DuckDB SQL (tables as views) stating the result of osv_id_length: string ids longer than their feed allows.
 OSV_ID_LENGTH_SQL = """
 SELECT archive, path, id, CAST(length(id) AS INTEGER) AS n_chars FROM (
   SELECT 'osv' AS archive, path, text, 48 AS id_limit FROM osv_members WHERE ends_with(path, '.json')

@@ -41,7 +41,7 @@ def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(one("exploits", exploits.sync_exploits(spark, data_dir)))
     )
 
-# Reference SQL (DuckDB, tables as views) for sync_progress.
+# DuckDB SQL (tables as views) stating the result of sync_progress.
 SYNC_PROGRESS_SQL = """
 SELECT lower(regexp_replace(feed, '^\\s+|\\s+$', '', 'g')) AS feed,
        timezone('UTC', max(started_at)) AS mark

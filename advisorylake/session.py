@@ -28,19 +28,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
 
 
+# Largest scan, in input splits, that ``spread`` redistributes: 64 splits
+# are at most 8 GB at Spark's default split size.
+SMALL_SCAN_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` with at least one partition per core.
+    """``df`` with at least one partition per core when it is a small scan.
 
     Feed tables hold few, large rows (a page of 100 records, a whole JSON
     document), and a small file is one row group, so Spark reads it as one
-    task and every per-record check would run on one core. A scan with fewer
-    partitions than the default parallelism is redistributed round-robin. The
-    rule only fires when the input has fewer splits than the cluster has
-    cores, so it never shuffles more than one read wave of data; a large
-    table already arrives in many splits and is left as it is.
+    task and every per-record check would run on one core. A scan of at most
+    ``SMALL_SCAN_SPLITS`` splits with fewer partitions than the cluster has
+    cores is therefore redistributed round-robin, which shuffles at most a
+    few GB. A large table arrives in many splits and is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= SMALL_SCAN_SPLITS:
         return df.repartition(cores)
     return df
 

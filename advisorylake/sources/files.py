@@ -51,6 +51,12 @@ def read_zip_members(spark: SparkSession, archive_path: str, n_slices: int | Non
     return slices.mapInPandas(_member_slices(archive_path, n), MEMBER_SCHEMA)
 
 
+def read_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row ``(path, text)`` per loose ``.json`` file below ``path``, each file read whole."""
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(path, wholetext=True)
+    return files.select(F.input_file_name().alias("path"), F.col("value").alias("text"))
+
+
 def read_exploit_csv(spark: SparkSession, path: str) -> DataFrame:
     """The exploit listing CSV: a header row, 17 text fields bound by name, empty fields as ''.
 

@@ -29,6 +29,7 @@ class _DetailsParser(HTMLParser):
         self.depth = 0  # dl nesting below the details list
         self.terms: list[str] = []
         self.links: list[str | None] = []
+        self.link_seen: list[bool] = []
         self.current: str | None = None  # "dt" or "dd" being read
 
     def handle_starttag(self, tag, attrs):
@@ -50,11 +51,12 @@ class _DetailsParser(HTMLParser):
             self.current = "dt"
         elif tag == "dd":
             self.links.append(None)
+            self.link_seen.append(False)
             self.current = "dd"
-        elif tag == "a" and self.current == "dd" and self.links and self.links[-1] is None:
-            href = dict(attrs).get("href")
-            if href is not None:
-                self.links[-1] = href
+        elif tag == "a" and self.current == "dd" and self.links and not self.link_seen[-1]:
+            # Only the first link of a dd counts, even when it has no href.
+            self.link_seen[-1] = True
+            self.links[-1] = dict(attrs).get("href")
 
     def handle_endtag(self, tag):
         if self.state != "inside":

@@ -67,6 +67,8 @@ def test_json_link_extraction():
     assert pages.find_json_link(PAGE.replace("JSON Data </dt>", "Data </dt>")) is None
     assert pages.find_json_link('<dl class="vulnerability-details"><dt>JSON Data</dt><dd>no link</dd></dl>') is None
     assert pages.find_json_link("<p>nothing</p>") is None
+    first_without_href = '<dl class="vulnerability-details"><dt>JSON Data</dt><dd><a name="x">x</a><a href="later">y</a></dd></dl>'
+    assert pages.find_json_link(first_without_href) is None
 
 
 def test_refresh_plan_on_landed_tables(spark, small_dir):

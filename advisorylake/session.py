@@ -94,23 +94,32 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
     Only the steps that run Python on executors need it. The package is
-    zipped into the shared folder and added with ``addPyFile``.
+    zipped in memory, written below the shared folder through Hadoop's file
+    system API (so the folder may be any shared store) and added with
+    ``addPyFile``.
     """
+    import io
     import zipfile
 
     app = spark.sparkContext.applicationId
     if spark.conf.get(_SHIPPED_CONF, None) == app:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "advisorylake.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, dirs, files in os.walk(package_dir):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{new_work_dir(spark, 'pyfiles')}/advisorylake.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, app)

@@ -16,10 +16,14 @@ from advisorylake.operators import changes, merge
 from advisorylake.operators.checks import count_of, fail_when, rows_where
 from advisorylake.plans import ghsa
 from advisorylake.session import prepare, read_table
+from advisorylake.sinks.runs import feed_marks
 from advisorylake.sources import archive
 
 DEFAULT_SINCE = "2026-11-01T00:00:00Z"
 
+# The run-log name of the repository sync.
+REPO_FEED = "ghsa_repo"
+
 
 def _commits(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
@@ -129,23 +133,39 @@ def needs_reload(recent: DataFrame, compact: DataFrame) -> bool:
     return undated or compact.filter(F.col("action") == "reload").limit(1).count() > 0
 
 
-def sync_ghsa_repo(spark: SparkSession, data_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:
-    """Both GitHub classes brought up to date from commits since ``since``.
+def repo_mark(spark: SparkSession, data_dir: str):
+    """The repository feed's mark from the landed run log (one aggregate row), or None."""
+    row = feed_marks(read_table(spark, data_dir, "sync_runs")).filter(F.col("feed") == REPO_FEED).first()
+    return row["mark"] if row else None
+
 
-    The archive load is the stored state. When any commit since the mark has
-    no date or a winning change asks for a reload, the result is a full
-    reload of the archive instead of the incremental update. No commits
+def sync_ghsa_repo(spark: SparkSession, data_dir: str, since: str | None = None) -> DataFrame:
+    """Both GitHub classes brought up to date from the commits since the feed's mark.
+
+    The archive load is the stored state. The mark is ``since`` when given,
+    else the start of the repository feed's latest successful run; with no
+    mark, or when any commit since it has no date, or a winning change asks
+    for a reload, the result is a full reload of the archive. No commits
     leaves the stored state as it is.
     """
+    prepare(spark)
+    mark = F.to_timestamp(F.lit(since)) if since else None
+    if mark is None:
+        found = repo_mark(spark, data_dir)
+        mark = F.lit(found).cast("timestamp") if found is not None else None
+    loaded = ghsa.load_ghsa_repo(spark, data_dir)
+    full = loaded.select("review_class", "id", "published", "modified", "data", F.lit("archive").alias("origin"))
+    if mark is None:
+        return full
     commits = _commits(spark, data_dir)
     when = changes.commit_time(commits)
-    recent = commits.filter(when.isNull() | (when >= F.to_timestamp(F.lit(since))))
+    recent = commits.filter(when.isNull() | (when >= mark))
     compact = compacted(recent.filter(changes.commit_time(recent).isNotNull()))
-    loaded = ghsa.load_ghsa_repo(spark, data_dir)
     if needs_reload(recent, compact):
-        return loaded.select("review_class", "id", "published", "modified", "data", F.lit("archive").alias("origin"))
+        return full
     return apply_compacted(loaded, compact)
 
+
 _COMMIT_TIME_SQL = (
     f"CASE WHEN committer_date IS NOT NULL THEN {rfc3339_utc_sql('committer_date')} "
     f"ELSE {rfc3339_utc_sql('author_date')} END"

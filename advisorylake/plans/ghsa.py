@@ -55,7 +55,7 @@ def ghsa_batch(members: DataFrame) -> DataFrame:
     doc = F.col("doc")
     modified = parse_rfc3339(F.try_variant_get(doc, "$.modified", "string"))
     published = parse_rfc3339(F.try_variant_get(doc, "$.published", "string"))
-    rows = rows_where(checked, "valid").select(
+    rows = rows_where(checked.drop("text", "errors"), "valid").select(
         "review_class",
         F.try_variant_get(doc, "$.id", "string").alias("id"),
         F.coalesce(published, modified).alias("published"),
@@ -119,10 +119,11 @@ def ghsa_modified_since_day(
 ) -> DataFrame:
     """One class's REST advisories updated on or after the UTC day of the mark."""
     day = F.date_trunc("day", F.to_timestamp(F.lit(mark)))
-    rows = read_ghsa_api(spark, data_dir)
-    return rows.filter((F.col("review_type") == review_type) & (F.col("updated_at") >= day)).select(
-        "page_no", "pos", "ghsa_id", "updated_at"
-    )
+    # The class is a page column, so it is filtered before the pages are
+    # checked and reaches the scan as a pushed filter.
+    pages = _pages(spark, data_dir).filter(F.col("review_type") == review_type)
+    rows = ghsa_api.advisories(ghsa_api.check_pages(pages))
+    return rows.filter(F.col("updated_at") >= day).select("page_no", "pos", "ghsa_id", "updated_at")
 
 # DuckDB SQL (tables as views) stating the result of route_by_review.
 ROUTE_BY_REVIEW_SQL = """

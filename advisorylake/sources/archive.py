@@ -161,7 +161,7 @@ def validate_osv(members: DataFrame) -> DataFrame:
 def typed_osv(checked: DataFrame) -> DataFrame:
     """Typed advisory columns of valid checked members."""
     doc = F.col("doc")
-    return rows_where(checked, "valid").select(
+    return rows_where(checked.drop("text", "errors"), "valid").select(
         "path",
         F.try_variant_get(doc, "$.id", "string").alias("id"),
         parse_rfc3339(F.try_variant_get(doc, "$.modified", "string")).alias("modified"),
@@ -183,7 +183,7 @@ def envelope(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
     doc = F.col("doc")
     modified = parse_rfc3339(F.try_variant_get(doc, "$.modified", "string"))
     published = parse_rfc3339(F.try_variant_get(doc, "$.published", "string"))
-    return rows_where(checked, "valid").select(
+    return rows_where(checked.drop("text", "errors"), "valid").select(
         *(keep or []),
         F.try_variant_get(doc, "$.id", "string").alias("id"),
         F.coalesce(published, modified).alias("published"),
@@ -226,7 +226,7 @@ def typed_ghsa(checked: DataFrame) -> DataFrame:
     """Typed GitHub review and weakness fields of valid checked members."""
     doc = F.col("doc")
     spec = F.variant_get(doc, "$.database_specific", "variant")
-    return rows_where(checked, "valid").select(
+    return rows_where(checked.drop("text", "errors"), "valid").select(
         "review_class",
         F.try_variant_get(doc, "$.id", "string").alias("id"),
         F.coalesce(F.try_variant_get(spec, "$.cwe_ids", "array<string>"), F.array().cast("array<string>")).alias(

@@ -165,11 +165,13 @@ def read_nvd(pages: DataFrame) -> DataFrame:
 
 def valid_cves(pages: DataFrame) -> DataFrame:
     """Valid elements with the record read into typed columns under ``cve``."""
-    return rows_where(nvd_elements(pages), "valid").select(
+    elements = nvd_elements(pages).select("page_no", "pos", "id", "cve", "valid")
+    return rows_where(elements, "valid").select(
         "page_no", "pos", "id", F.try_variant_get("cve", "$", NVD_CVE).alias("cve")
     )
 
 
 def quarantine(pages: DataFrame) -> DataFrame:
     """Rejected elements with page, position and every reason."""
-    return rows_where(nvd_elements(pages), "valid", keep=False).select("page_no", "pos", "id", "errors")
+    elements = nvd_elements(pages).select("page_no", "pos", "id", "errors", "valid")
+    return rows_where(elements, "valid", keep=False).select("page_no", "pos", "id", "errors")

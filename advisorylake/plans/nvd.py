@@ -193,6 +193,22 @@ def count_per_window(spark: SparkSession, cves: DataFrame, start_year: int, end_
     )
 
 
+def cves_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded CVEs per UTC publication year, the figure a backfill is sized by.
+
+    Counts rows of the cves table whose published text reads as a UTC time;
+    unreadable times are left out. Only years with CVEs appear.
+    """
+    cves = sync_nvd(spark, data_dir)
+    published = parse_utc(F.col("published"))
+    return (
+        cves.select(F.year(published).alias("year"))
+        .filter(F.col("year").isNotNull())
+        .groupBy("year")
+        .agg(F.count(F.lit(1)).alias("n_cves"))
+    )
+
+
 def cves_in_time_range(
     spark: SparkSession,
     data_dir: str,

@@ -45,21 +45,21 @@ def flatten_cve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cve_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid element's normalised English description."""
-    return _valid(spark, data_dir).select(*KEYS, "id", cveops.description(F.col("cve")).alias("description"))
+    return _valid(spark, data_dir).select(*KEYS, "id", cveops.description().alias("description"))
 
 
 def cve_cvss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid element's preferred NVD-sourced CVSS metric."""
     return (
         _valid(spark, data_dir)
-        .select(*KEYS, "id", cveops.preferred_cvss(F.col("cve")).alias("m"))
+        .select(*KEYS, "id", cveops.preferred_cvss().alias("m"))
         .select(*KEYS, "id", *[F.col("m")[f].alias(f) for f in cveops.CVSS_FIELDS])
     )
 
 
 def cve_weaknesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid element's distinct weakness pairs in first-seen order."""
-    return _valid(spark, data_dir).select(*KEYS, "id", cveops.weaknesses(F.col("cve")).alias("weaknesses"))
+    return _valid(spark, data_dir).select(*KEYS, "id", cveops.weaknesses().alias("weaknesses"))
 
 
 def cve_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +70,13 @@ def cve_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cve_combination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact combination count of each valid element, computed without expanding."""
-    return _valid(spark, data_dir).select(*KEYS, "id", cveops.combination_count(F.col("cve")).alias("n_combinations"))
+    return _valid(spark, data_dir).select(*KEYS, "id", cveops.combination_count().alias("n_combinations"))
 
 
 def cve_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid element's distinct vulnerable products in first-seen order."""
     return _valid(spark, data_dir).select(
-        *KEYS, "id", cveops.vulnerable_products(F.col("cve")).alias("vulnerable_product")
+        *KEYS, "id", cveops.vulnerable_products().alias("vulnerable_product")
     )
 
 
@@ -146,7 +146,7 @@ def sync_nvd(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_configurations(valid: DataFrame) -> DataFrame:
     """The stored configurations table: one row per id, its combinations or []."""
     return winning_elements(valid).select(
-        F.col("id").alias("cveid"), cveops.configuration_list(F.col("cve")).alias("configuration")
+        F.col("id").alias("cveid"), cveops.configuration_list().alias("configuration")
     )
 
 

@@ -23,6 +23,7 @@ def _f(name, status, prev=None, patch=None):
 
 
 def _random_log(rnd, n):
+    """A made-up commit log of ``n`` commits."""
     log = []
     for i in range(n):
         day = rnd.randint(1, 6)

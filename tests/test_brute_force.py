@@ -108,3 +108,38 @@ def test_windows_and_time_ranges(spark, mid_dir):
     lo, hi = dt.datetime(2026, 10, 1), dt.datetime(2026, 12, 31)
     expected = {(r["page_no"], r["pos"]) for r in flat if _utc(r["last_modified"]) and lo <= _utc(r["last_modified"]) <= hi}
     assert {(r["page_no"], r["pos"]) for r in nvd.cves_modified_in_range(spark, mid_dir).collect()} == expected
+
+
+def test_first_records_duplicates_and_scores(spark, mid_dir):
+    from advisorylake.functions.text import DECIMAL_TEXT
+
+    valid = [(r["page_no"], r["pos"], r["id"], r["last_modified"])
+             for r in nvd.read_nvd(spark, mid_dir).filter("valid").collect()]
+    first, counts = {}, {}
+    for page_no, pos, cid, modified in sorted(valid):
+        first.setdefault(cid, (cid, page_no, pos, modified))
+        counts[cid] = counts.get(cid, 0) + 1
+    got_first = {r["id"]: (r["id"], r["page_no"], r["pos"], r["last_modified"]) for r in nvd.first_cve_records(spark, mid_dir).collect()}
+    assert got_first == first
+    got_dups = {r["id"]: r["n_rows"] for r in nvd.duplicate_cve_ids(spark, mid_dir).collect()}
+    assert got_dups == {k: v for k, v in counts.items() if v > 1}
+    latest = {}
+    for resp in sorted(_table(mid_dir, "epss_responses"), key=lambda r: r["response_no"]):
+        try:
+            body = json.loads(resp["body"])
+        except ValueError:
+            continue
+        if not isinstance(body, dict) or not isinstance(body.get("data"), list):
+            continue
+        for item in body["data"]:
+            if isinstance(item, dict) and isinstance(item.get("cve"), str):
+                latest[item["cve"]] = item.get("epss")
+
+    def score(text):
+        if isinstance(text, str) and re.fullmatch(DECIMAL_TEXT.strip("^$"), text):
+            return float(text)
+        return 0.0
+
+    expected = {cid: score(latest.get(cid)) for cid in counts}
+    got = {r["id"]: r["epss_score"] for r in nvd.cve_epss(spark, mid_dir).collect()}
+    assert got == expected

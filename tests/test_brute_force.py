@@ -143,3 +143,24 @@ def test_first_records_duplicates_and_scores(spark, mid_dir):
     expected = {cid: score(latest.get(cid)) for cid in counts}
     got = {r["id"]: r["epss_score"] for r in nvd.cve_epss(spark, mid_dir).collect()}
     assert got == expected
+
+
+def test_archive_merges_and_conflicts(spark, mid_dir):
+    batch = {r["id"]: (r["published"], r["modified"], r["data"]) for r in osv.load_osv(spark, mid_dir).collect()}
+    stored = {r["id"]: (r["published"].replace(tzinfo=None), r["modified"].replace(tzinfo=None), r["data"])
+              for r in _table(mid_dir, "advisory_store")}
+    upsert = {k: v + ("stored",) for k, v in stored.items()}
+    upsert.update({k: v + ("archive",) for k, v in batch.items()})
+    newer = {k: v + ("stored",) for k, v in stored.items()}
+    for k, v in batch.items():
+        if k not in stored or stored[k][1] < v[1]:
+            newer[k] = v + ("archive",)
+
+    def got(df):
+        return {r["id"]: (r["published"], r["modified"], r["data"], r["origin"]) for r in df.collect()}
+
+    assert got(osv.osv_upsert(spark, mid_dir)) == upsert
+    assert got(osv.load_osv_merge(spark, mid_dir)) == newer
+    ids = [r["id"] for r in osv.read_osv_archive(spark, mid_dir).select("id").collect()]
+    expected = {(i, i in stored, ids.count(i) > 1) for i in set(ids) if i in stored or ids.count(i) > 1}
+    assert {(r["id"], r["stored"], r["repeated"]) for r in osv.append_conflicts(spark, mid_dir).collect()} == expected

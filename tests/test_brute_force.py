@@ -10,7 +10,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from advisorylake.plans import changes, exploits, nvd, osv
+from advisorylake.plans import changes, exploits, ghsa, nvd, osv
 from advisorylake.sources import pages
 
 
@@ -164,3 +164,16 @@ def test_archive_merges_and_conflicts(spark, mid_dir):
     ids = [r["id"] for r in osv.read_osv_archive(spark, mid_dir).select("id").collect()]
     expected = {(i, i in stored, ids.count(i) > 1) for i in set(ids) if i in stored or ids.count(i) > 1}
     assert {(r["id"], r["stored"], r["repeated"]) for r in osv.append_conflicts(spark, mid_dir).collect()} == expected
+
+
+def test_rest_sync_keeps_the_last_copy(spark, mid_dir):
+    accepted = {r["page_no"] for r in ghsa.read_ghsa_api(spark, mid_dir).select("page_no").collect()}
+    expected = {}
+    for page in sorted(_table(mid_dir, "ghsa_pages"), key=lambda p: p["page_no"]):
+        if page["page_no"] not in accepted:
+            continue
+        for item in json.loads(page["body"]):
+            expected[(page["review_type"], item["ghsa_id"])] = (_utc(item["published_at"]), _utc(item["updated_at"]), item)
+    got = {(r["review_class"], r["id"]): (r["published"], r["modified"], json.loads(r["data"]))
+           for r in ghsa.sync_ghsa_api(spark, mid_dir).collect()}
+    assert got == expected

@@ -177,3 +177,116 @@ def test_rest_sync_keeps_the_last_copy(spark, mid_dir):
     got = {(r["review_class"], r["id"]): (r["published"], r["modified"], json.loads(r["data"]))
            for r in ghsa.sync_ghsa_api(spark, mid_dir).collect()}
     assert got == expected
+
+
+_RFC3339 = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$")
+_SEVERITY_TYPES = {"CVSS_V2", "CVSS_V3", "CVSS_V4", "Ubuntu"}
+_RANGE_TYPES = {"GIT", "SEMVER", "ECOSYSTEM"}
+_REFERENCE_TYPES = {"ADVISORY", "ARTICLE", "DETECTION", "DISCUSSION", "REPORT", "FIX", "INTRODUCED", "GIT", "PACKAGE", "EVIDENCE", "WEB"}
+_CREDIT_TYPES = {"FINDER", "REPORTER", "ANALYST", "COORDINATOR", "REMEDIATION_DEVELOPER", "REMEDIATION_REVIEWER",
+                 "REMEDIATION_VERIFIER", "TOOL", "SPONSOR", "OTHER"}
+_EVENT_KEYS = {"introduced", "fixed", "last_affected", "limit"}
+
+
+def _is_time(v):
+    if not isinstance(v, str) or not _RFC3339.match(v.upper()):
+        return False
+    text = re.sub(r"(\.[0-9]{6})[0-9]+", r"\1", v.upper().replace("Z", "+00:00"))
+    try:
+        dt.datetime.fromisoformat(text)
+    except ValueError:
+        return False
+    return True
+
+
+def _obj(v, allowed, strict=True):
+    return isinstance(v, dict) and (not strict or set(v) <= allowed)
+
+
+def _opt(d, key, test):
+    return key not in d or d[key] is None or test(d[key])
+
+
+def _req(d, key, test):
+    return key in d and d[key] is not None and test(d[key])
+
+
+def _list_of(test):
+    return lambda v: isinstance(v, list) and all(x is not None and test(x) for x in v)
+
+
+def _is_str(v):
+    return isinstance(v, str)
+
+
+def _in(values):
+    return lambda v: isinstance(v, str) and v in values
+
+
+def _severity(v):
+    return _obj(v, {"type", "score"}) and _req(v, "type", _in(_SEVERITY_TYPES)) and _req(v, "score", _is_str)
+
+
+def _event(v):
+    return isinstance(v, dict) and len(set(v) & _EVENT_KEYS) == 1 and _is_str(v[next(iter(set(v) & _EVENT_KEYS))])
+
+
+def _range(v):
+    return (_obj(v, {"type", "repo", "events", "database_specific"}) and _req(v, "type", _in(_RANGE_TYPES))
+            and _opt(v, "repo", _is_str) and _req(v, "events", _list_of(_event)))
+
+
+def _affected(v):
+    package = lambda p: _obj(p, {"ecosystem", "name", "purl"}) and _req(p, "ecosystem", _is_str) and _req(p, "name", _is_str) and _opt(p, "purl", _is_str)
+    return (_obj(v, {"package", "severity", "ranges", "versions", "ecosystem_specific", "database_specific"})
+            and _opt(v, "package", package) and _opt(v, "severity", _list_of(_severity))
+            and _opt(v, "ranges", _list_of(_range)) and _opt(v, "versions", _list_of(_is_str)))
+
+
+def _ghsa_specific(v):
+    return (isinstance(v, dict) and _req(v, "cwe_ids", _list_of(_is_str)) and _req(v, "github_reviewed", lambda b: isinstance(b, bool))
+            and _opt(v, "severity", _in({"UNKNOWN", "LOW", "MODERATE", "HIGH", "CRITICAL"}))
+            and _opt(v, "github_reviewed_at", _is_time) and _opt(v, "nvd_published_at", _is_time)
+            and _opt(v, "last_known_affected_version_range", _is_str))
+
+
+def _valid_document(text, limit, ghsa):
+    def no_repeats(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("repeated key")
+        return dict(pairs)
+
+    try:
+        doc = json.loads(text, object_pairs_hook=no_repeats)
+    except ValueError:
+        return False
+    top = {"schema_version", "id", "modified", "published", "withdrawn", "aliases", "related", "upstream", "summary",
+           "details", "severity", "affected", "references", "credits", "database_specific"}
+    reference = lambda r: _obj(r, {"type", "url"}) and _req(r, "type", _in(_REFERENCE_TYPES)) and _opt(r, "url", _is_str)
+    credit = lambda c: (_obj(c, {"name", "contact", "type"}) and _req(c, "name", _is_str)
+                        and _opt(c, "contact", _list_of(_is_str)) and _opt(c, "type", _in(_CREDIT_TYPES)))
+    return bool(
+        _obj(doc, top) and _req(doc, "id", _is_str) and len(doc["id"]) <= limit and _req(doc, "modified", _is_time)
+        and _opt(doc, "published", _is_time) and _opt(doc, "withdrawn", _is_time)
+        and all(_opt(doc, k, _list_of(_is_str)) for k in ("aliases", "related", "upstream"))
+        and all(_opt(doc, k, _is_str) for k in ("schema_version", "summary", "details"))
+        and _opt(doc, "severity", _list_of(_severity)) and _opt(doc, "affected", _list_of(_affected))
+        and _opt(doc, "references", _list_of(reference)) and _opt(doc, "credits", _list_of(credit))
+        and (not ghsa or _opt(doc, "database_specific", _ghsa_specific))
+    )
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_archive_checks_agree_with_a_python_validator(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    osv_members = [m for m in _table(base, "osv_members") if m["path"].endswith(".json")]
+    expected = sorted((m["path"], _valid_document(m["text"], 48, False)) for m in osv_members)
+    got = sorted((r["path"], r["valid"]) for r in osv.validate_osv_members(spark, base).collect())
+    assert got == expected
+    prefixes = ("advisory-database-main/advisories/github-reviewed", "advisory-database-main/advisories/unreviewed")
+    routed = [m for m in _table(base, "ghsa_members") if m["path"].endswith(".json") and m["path"].startswith(prefixes)]
+    expected = sorted((m["path"], _valid_document(m["text"], 19, True)) for m in routed)
+    got = sorted((r["path"], r["valid"]) for r in ghsa.validate_ghsa_members(spark, base).collect())
+    assert sum(not ok for _, ok in expected) > 0 or folder == "sf0.01"
+    assert got == expected

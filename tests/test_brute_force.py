@@ -290,3 +290,84 @@ def test_archive_checks_agree_with_a_python_validator(spark, data_root, folder):
     got = sorted((r["path"], r["valid"]) for r in ghsa.validate_ghsa_members(spark, base).collect())
     assert sum(not ok for _, ok in expected) > 0 or folder == "sf0.01"
     assert got == expected
+
+
+def _num(v):
+    return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+
+def _bool(v):
+    return isinstance(v, bool)
+
+
+def _dflt(d, key, test):
+    return key not in d or (d[key] is not None and test(d[key]))
+
+
+def _lang_text(v):
+    return isinstance(v, dict) and _req(v, "lang", _is_str) and _req(v, "value", _is_str)
+
+
+def _cvss_data(v):
+    texts = ["baseSeverity", "accessVector", "accessComplexity", "authentication", "confidentialityImpact",
+             "integrityImpact", "availabilityImpact", "attackVector", "attackComplexity", "privilegesRequired",
+             "userInteraction", "scope"]
+    return (isinstance(v, dict) and _req(v, "version", _is_str) and _req(v, "vectorString", _is_str)
+            and _dflt(v, "baseScore", _num) and all(_dflt(v, k, _is_str) for k in texts))
+
+
+def _metric(v, v2):
+    ok = (isinstance(v, dict) and _req(v, "source", _is_str) and _req(v, "type", _is_str) and _req(v, "cvssData", _cvss_data)
+          and _req(v, "exploitabilityScore", _num) and _req(v, "impactScore", _num))
+    if v2:
+        flags = ["acInsufInfo", "obtainAllPrivilege", "obtainUserPrivilege", "obtainOtherPrivilege"]
+        ok = ok and _req(v, "baseSeverity", _is_str) and all(_req(v, k, _bool) for k in flags) and _dflt(v, "userInteractionRequired", _bool)
+    return ok
+
+
+def _valid_cve(cve):
+    if not isinstance(cve, dict):
+        return False
+    metrics = lambda m: (isinstance(m, dict) and _dflt(m, "cvssMetricV2", _list_of(lambda x: _metric(x, True)))
+                         and _dflt(m, "cvssMetricV30", _list_of(lambda x: _metric(x, False)))
+                         and _dflt(m, "cvssMetricV31", _list_of(lambda x: _metric(x, False))))
+    weakness = lambda w: isinstance(w, dict) and _req(w, "source", _is_str) and _req(w, "type", _is_str) and _req(w, "description", _list_of(_lang_text))
+    bounds = ["versionStartExcluding", "versionStartIncluding", "versionEndIncluding", "versionEndExcluding"]
+    match = lambda m: (isinstance(m, dict) and _req(m, "vulnerable", _bool) and _req(m, "criteria", _is_str)
+                       and _req(m, "matchCriteriaId", _is_str) and all(_dflt(m, b, _is_str) for b in bounds))
+    node = lambda n: isinstance(n, dict) and _req(n, "operator", _is_str) and _req(n, "negate", _bool) and _req(n, "cpeMatch", _list_of(match))
+    config = lambda c: isinstance(c, dict) and _dflt(c, "operator", _is_str) and _req(c, "nodes", _list_of(node))
+    reference = lambda r: isinstance(r, dict) and _req(r, "url", _is_str) and _req(r, "source", _is_str) and _dflt(r, "tags", _list_of(_is_str))
+    return bool(
+        all(_req(cve, k, _is_str) for k in ("id", "published", "lastModified", "sourceIdentifier", "vulnStatus"))
+        and _req(cve, "descriptions", _list_of(_lang_text)) and _req(cve, "metrics", metrics)
+        and _dflt(cve, "weaknesses", _list_of(weakness)) and _dflt(cve, "configurations", _list_of(config))
+        and _req(cve, "references", _list_of(reference))
+    )
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_nvd_validity_agrees_with_a_python_validator(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+
+    def no_repeats(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("repeated key")
+        return dict(pairs)
+
+    expected = []
+    for page in _table(base, "nvd_pages"):
+        try:
+            body = json.loads(page["body"], object_pairs_hook=no_repeats)
+        except ValueError:
+            continue
+        items = body.get("vulnerabilities") if isinstance(body, dict) else None
+        if not isinstance(items, list):
+            continue
+        for pos, item in enumerate(items):
+            cve = item.get("cve") if isinstance(item, dict) else None
+            expected.append((page["page_no"], pos, cve is not None and _valid_cve(cve)))
+    got = sorted((r["page_no"], r["pos"], r["valid"]) for r in nvd.read_nvd(spark, base).collect())
+    assert sum(not ok for *_, ok in expected) > 0
+    assert got == sorted(expected)

@@ -427,3 +427,53 @@ def test_rest_page_acceptance_agrees_with_a_python_validator(spark, data_root, f
     rejected = {r["page_no"] for r in ghsa.ghsa_api_rejects(spark, base).collect()}
     all_pages = {p["page_no"] for p in _table(base, "ghsa_pages")}
     assert all_pages - rejected == expected
+
+
+def _utc_or_none(v):
+    return _utc(re.sub(r"(\.[0-9]{6})[0-9]+", r"\1", v)) if isinstance(v, str) else None
+
+
+def test_typed_archive_rows(spark, mid_dir):
+    members = [m for m in _table(mid_dir, "osv_members") if m["path"].endswith(".json") and _valid_document(m["text"], 48, False)]
+    expected = []
+    for m in members:
+        doc = json.loads(m["text"])
+        expected.append((m["path"], doc["id"], _utc_or_none(doc["modified"]), _utc_or_none(doc.get("published")),
+                         _utc_or_none(doc.get("withdrawn")), doc.get("aliases") or [], len(doc.get("affected") or [])))
+    got = [(r["path"], r["id"], r["modified"], r["published"], r["withdrawn"], list(r["aliases"]), r["n_affected"])
+           for r in osv.read_osv_archive(spark, mid_dir).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_github_typed_fields_and_envelopes(spark, mid_dir):
+    prefixes = {"advisory-database-main/advisories/github-reviewed": "github-reviewed",
+                "advisory-database-main/advisories/unreviewed": "unreviewed"}
+    typed, envelopes = set(), {}
+    for m in _table(mid_dir, "ghsa_members"):
+        cls = next((c for p, c in prefixes.items() if m["path"].startswith(p)), None)
+        if cls is None or not m["path"].endswith(".json") or not _valid_document(m["text"], 19, True):
+            continue
+        doc = json.loads(m["text"])
+        spec = doc.get("database_specific")
+        s = spec or {}
+        typed.add((cls, doc["id"], tuple(s.get("cwe_ids") or []), s.get("severity"), bool(s.get("github_reviewed", False)),
+                   _utc_or_none(s.get("github_reviewed_at")), _utc_or_none(s.get("nvd_published_at"))))
+        if spec is not None:
+            known = ["cwe_ids", "severity", "github_reviewed", "github_reviewed_at", "nvd_published_at", "last_known_affected_version_range"]
+            doc = dict(doc, database_specific={k: spec.get(k) for k in known})
+        modified = _utc_or_none(doc["modified"])
+        envelopes[(cls, doc["id"])] = (_utc_or_none(doc.get("published")) or modified, modified, doc)
+    got = {(r["review_class"], r["id"], tuple(r["cwe_ids"]), r["severity"], r["github_reviewed"], r["github_reviewed_at"], r["nvd_published_at"])
+           for r in ghsa.read_ghsa_osv(spark, mid_dir).collect()}
+    assert got == typed
+
+    def without_nulls(v):
+        if isinstance(v, dict):
+            return {k: without_nulls(x) for k, x in v.items() if x is not None}
+        if isinstance(v, list):
+            return [without_nulls(x) for x in v]
+        return v
+
+    loaded = {(r["review_class"], r["id"]): (r["published"], r["modified"], without_nulls(json.loads(r["data"])))
+              for r in ghsa.load_ghsa_repo(spark, mid_dir).collect()}
+    assert loaded == {k: (p, m, without_nulls(d)) for k, (p, m, d) in envelopes.items()}

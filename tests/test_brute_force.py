@@ -477,3 +477,15 @@ def test_github_typed_fields_and_envelopes(spark, mid_dir):
     loaded = {(r["review_class"], r["id"]): (r["published"], r["modified"], without_nulls(json.loads(r["data"])))
               for r in ghsa.load_ghsa_repo(spark, mid_dir).collect()}
     assert loaded == {k: (p, m, without_nulls(d)) for k, (p, m, d) in envelopes.items()}
+
+
+def test_apply_repo_changes(spark, mid_dir):
+    table = {(r["review_class"], r["id"]): (r["published"], r["modified"], "archive")
+             for r in ghsa.load_ghsa_repo(spark, mid_dir).collect()}
+    for r in changes.compact_changes(spark, mid_dir).filter("action = 'delete'").collect():
+        table.pop((r["review_class"], r["id"]), None)
+    for r in changes.documents_from_patches(spark, mid_dir).collect():
+        table[(r["review_class"], r["id"])] = (r["published"], r["modified"], "patch")
+    got = {(r["review_class"], r["id"]): (r["published"], r["modified"], r["origin"])
+           for r in changes.apply_repo_changes(spark, mid_dir).collect()}
+    assert got == table

@@ -489,3 +489,66 @@ def test_apply_repo_changes(spark, mid_dir):
     got = {(r["review_class"], r["id"]): (r["published"], r["modified"], r["origin"])
            for r in changes.apply_repo_changes(spark, mid_dir).collect()}
     assert got == table
+
+
+def _flatten_python(cve):
+    english = [d["value"] for d in cve["descriptions"] if d["lang"] == "en"]
+    description = english[0].replace("\n", " ").replace("\r", "").lower() if english else ""
+    metrics = cve["metrics"]
+    chosen = None
+    for kind in ("cvssMetricV31", "cvssMetricV30", "cvssMetricV2"):
+        hits = [m for m in metrics.get(kind) or [] if m["source"] == "nvd@nist.gov"]
+        if hits:
+            chosen = (kind, hits[0])
+            break
+    if chosen is None:
+        cvss = ("", "", "", 0.0, 0.0, 0.0, "")
+    else:
+        kind, m = chosen
+        data = m["cvssData"]
+        v2 = kind == "cvssMetricV2"
+        severity = (m.get("baseSeverity") if v2 else data.get("baseSeverity")) or ""
+        flags = ""
+        if v2:
+            names = ["acInsufInfo", "obtainAllPrivilege", "obtainUserPrivilege", "obtainOtherPrivilege", "userInteractionRequired"]
+            flags = "AIF:%s/OAP:%s/OUP:%s/OOP:%s/UIR:%s" % tuple(str(bool(m.get(n, False))).lower() for n in names)
+        cvss = (data["version"], data["vectorString"], severity, float(data.get("baseScore", 0.0)),
+                float(m["exploitabilityScore"]), float(m["impactScore"]), flags)
+    pairs = []
+    for w in cve.get("weaknesses") or []:
+        values = [d["value"] for d in w["description"] if d["lang"] == "en"]
+        if values and (w["source"], values[0]) not in pairs:
+            pairs.append((w["source"], values[0]))
+    refs = [(r["url"], r["source"], tuple(r.get("tags") or [])) for r in cve["references"]]
+    return (cve["id"], cve["sourceIdentifier"], cve["published"], cve["lastModified"], cve["vulnStatus"], description,
+            *cvss, tuple(pairs), tuple(refs))
+
+
+def test_flattened_rows(spark, mid_dir):
+    expected = {}
+    for page in _table(mid_dir, "nvd_pages"):
+        try:
+            body = json.loads(page["body"])
+        except ValueError:
+            continue
+        for pos, item in enumerate(body.get("vulnerabilities") or []):
+            cve = item.get("cve") if isinstance(item, dict) else None
+            if cve is not None and _valid_cve(cve):
+                expected[(page["page_no"], pos)] = _flatten_python(cve)
+    got = {}
+    for r in nvd.flatten_cve(spark, mid_dir).collect():
+        got[(r["page_no"], r["pos"])] = (
+            r["id"], r["source_identifier"], r["published"], r["last_modified"], r["vuln_status"], r["description"],
+            r["cvss_version"], r["cvss_vector"], r["cvss_base_severity"], r["cvss_base_score"], r["exploitability_score"],
+            r["impact_score"], r["v2_fields"], tuple((w["source"], w["value"]) for w in r["weaknesses"]),
+            tuple((x["url"], x["source"], tuple(x["tags"])) for x in r["references"]),
+        )
+        assert r["epss_score"] == 0.0
+    assert got == expected
+
+
+def test_envelope_csv_round_trip_equals_the_load(spark, mid_dir):
+    def rows_of(df):
+        return {r["id"]: (r["published"], r["modified"], json.loads(r["data"])) for r in df.collect()}
+
+    assert rows_of(osv.envelope_csv_roundtrip(spark, mid_dir)) == rows_of(osv.load_osv(spark, mid_dir))

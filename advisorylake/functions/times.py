@@ -13,12 +13,6 @@ RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.
 RFC3339_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def is_rfc3339(text: Column) -> Column:
-    """True when ``text`` is an RFC 3339 instant with a zone and a real date."""
-    up = F.upper(text)
-    return up.rlike(RFC3339_PATTERN) & F.try_to_timestamp(up).isNotNull()
-
-
 def parse_rfc3339(text: Column) -> Column:
     """RFC 3339 text as a UTC timestamp; null when it is not RFC 3339.
 

@@ -41,9 +41,6 @@ NVD_CVE = (
     "references:array<struct<url:string,source:string,tags:array<string>>>>"
 )
 
-WEAKNESS = "struct<source:string,value:string>"
-REFERENCE = "struct<url:string,source:string,tags:array<string>>"
-
 # Columns of the flattened CVE table, in stored order.
 CVE_COLUMNS = [
     "id",
@@ -85,5 +82,3 @@ EXPLOIT_FIELDS = [
     "application_url",
     "source_url",
 ]
-
-ENVELOPE_COLUMNS = ["id", "published", "modified", "data"]

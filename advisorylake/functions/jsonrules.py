@@ -155,22 +155,29 @@ class Arr(Spec):
 
 @dataclass(frozen=True)
 class Obj(Spec):
-    """An object; ``fields`` maps a key to ``(spec, presence)``."""
+    """An object; ``fields`` maps a key to ``(spec, presence)``.
+
+    The object is read once as a map of its keys, bound to a lambda
+    variable, and each field is looked up by key, so a field's value is not
+    extracted again for every rule that checks it.
+    """
 
     fields: dict = field(default_factory=dict)
     strict: bool = True
 
     def errors(self, base, jp, label, depth=0):
         as_map = _get(base, jp, "map<string,variant>")
+        m = f"_m{depth}"
         parts = []
         if self.strict:
             k = f"_k{depth}"
-            unknown = f"array_except(map_keys({as_map}), array({_in(list(self.fields))}))"
+            unknown = f"array_except(map_keys({m}), array({_in(list(self.fields))}))"
             parts.append(f"transform({unknown}, {k} -> concat({lit(f'{label}: unknown key ')}, {k}))")
         for key, (spec, presence) in self.fields.items():
-            parts.append(field_errors(base, f"{jp}.{key}", spec, presence, f"{label}.{key}" if label else key, depth))
+            parts.append(field_errors(f"{m}[{lit(key)}]", "$", spec, presence, f"{label}.{key}" if label else key, depth + 1))
         body = f"concat({', '.join(parts)})" if len(parts) > 1 else parts[0]
-        return f"CASE WHEN {as_map} IS NULL THEN {_err(label or 'document', 'expected an object')} ELSE {body} END"
+        checked = f"CASE WHEN {m} IS NULL THEN {_err(label or 'document', 'expected an object')} ELSE {body} END"
+        return f"flatten(transform(array({as_map}), {m} -> {checked}))"
 
 
 @dataclass(frozen=True)

@@ -48,9 +48,9 @@ def _in(values: Sequence[str]) -> str:
 def _at(base: str, jp: str) -> str:
     """The VARIANT at JSON path ``jp`` below ``base`` (``$`` is ``base`` itself).
 
-    Nested fields are addressed by one flat path from the nearest list
-    element, so the SQL text of a deep field does not repeat its parents'
-    extraction and stays linear in the size of the schema.
+    Fields are looked up in their object's key map or list element, both
+    bound to lambda variables, so the SQL text of a deep field never repeats
+    its parents' extraction and stays linear in the size of the schema.
     """
     return base if jp == "$" else f"variant_get({base}, {lit(jp)}, 'variant')"
 

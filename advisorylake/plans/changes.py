@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from advisorylake.functions.text import document_from_patch
 from advisorylake.functions.times import parse_rfc3339, rfc3339_utc_sql
 from advisorylake.operators import changes, merge
-from advisorylake.operators.checks import count_of, fail_when, rows_where
+from advisorylake.operators.checks import batch_problems, count_of, fail_when, rows_where
 from advisorylake.plans import ghsa
 from advisorylake.session import prepare, read_table
 from advisorylake.sinks.runs import feed_marks
@@ -59,11 +59,12 @@ def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted(_commits(spark, data_dir)).drop("patch")
 
 
-def patch_documents(compact: DataFrame) -> DataFrame:
+def patch_documents(compact: DataFrame, unique: bool = False) -> DataFrame:
     """Documents of added files recovered from their patches.
 
     Computing it fails when an added file has no patch or its document is not
-    a valid GitHub advisory.
+    a valid GitHub advisory; with ``unique`` also when a class gets the same
+    id twice. Both conditions are counted in one pass.
     """
     added = compact.filter(F.col("action") == "add").select(
         "path", "review_class", document_from_patch(F.col("patch")).alias("text")
@@ -80,8 +81,13 @@ def patch_documents(compact: DataFrame) -> DataFrame:
         modified.alias("modified"),
         F.col("text").alias("document"),
     )
-    bad = rows_where(checked.withColumn("_bad", ~F.col("valid") | F.col("text").isNull()), "_bad")
-    return fail_when(rows, count_of(bad) > 0, "an added advisory has no patch or an invalid document")
+    bad = ~F.col("valid") | F.col("text").isNull()
+    if unique:
+        keys = [F.col("review_class"), F.try_variant_get(doc, "$.id", "string")]
+        problems = batch_problems(checked, keys, bad)
+        return fail_when(rows, problems > 0, "an added advisory has no patch, an invalid document, or an id twice in its class")
+    flagged = rows_where(checked.withColumn("_bad", bad), "_bad")
+    return fail_when(rows, count_of(flagged) > 0, "an added advisory has no patch or an invalid document")
 
 
 def documents_from_patches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +105,11 @@ def apply_compacted(table: DataFrame, compact: DataFrame) -> DataFrame:
     """The loaded table after the compacted deletes and patch upserts, with each row's origin."""
     keys = ["review_class", "id"]
     deletes = compact.filter(F.col("action") == "delete").select(*keys)
-    upserts = patch_documents(compact).select(
+    upserts = patch_documents(compact, unique=True).select(
         *keys, "published", "modified", F.col("document").alias("data"), F.lit("patch").alias("origin")
     )
     stored = table.select(*keys, "published", "modified", "data", F.lit("archive").alias("origin"))
-    return merge.apply_changes(stored, deletes, upserts, keys)
+    return merge.apply_changes(stored, deletes, upserts, keys, checked=True)
 
 
 def apply_repo_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,3 +70,19 @@ def test_loose_json_files_and_plain_append(spark, scratch):
     more = spark.createDataFrame([("a",)], "id string")
     appended = merge.append_documents(docs, more).collect()
     assert sorted(r["id"] for r in appended) == ["a", "a"] and sorted(str(r["n"]) for r in appended) == ["1", "None"]
+
+
+def test_envelope_csv_keeps_quotes_newlines_padding_and_microseconds(spark, scratch):
+    import datetime as dt
+
+    from advisorylake.sinks.envelope_csv import read_envelope_csv, write_envelope_csv
+
+    # Made-up envelope rows.
+    when = dt.datetime(2026, 1, 2, 3, 4, 5, 123456)
+    rows_in = [("A", when, when, '{"summary": " padded, \\"quoted\\"\\nline "}'), ("B", when, when, '{"x": "a,b"}'),
+               ("C", when, when, '{\n  "x": "indented, \\"on\\"",\n  "y": 1\n}\n')]
+    table = spark.createDataFrame(rows_in, "id string, published timestamp, modified timestamp, data string")
+    path = os.path.join(scratch, "envelopes")
+    write_envelope_csv(table, path)
+    back = sorted(tuple(r) for r in read_envelope_csv(spark, path).collect())
+    assert back == sorted(rows_in)

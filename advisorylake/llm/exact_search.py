@@ -9,6 +9,8 @@ settles ties by the smaller id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -65,8 +67,8 @@ def exact_top_k(table: DataFrame, is_query: str, k: int) -> DataFrame:
     width = -(-(2 * bound + 1) // BINS)
     edges = queries.select("vec_id", F.lit(-bound).cast("long").alias("low"))
 
-    while True:
-        def count(candidates: pa.Table, asking: pa.Table, width: int = width) -> pa.Table:
+    def counter(width: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def count(candidates: pa.Table, asking: pa.Table) -> pa.Table:
             scores, ids = whole_scores(candidates, asking), candidates["vec_id"].to_numpy()
             out: tuple[list, list, list] = ([], [], [])
             for query, low, row in zip(asking["vec_id"].to_pylist(), asking["low"].to_pylist(), scores):
@@ -75,7 +77,10 @@ def exact_top_k(table: DataFrame, is_query: str, k: int) -> DataFrame:
                     column.append(values)
             return pa.table({n: np.concatenate([*c, np.zeros(0, np.int64)]).astype(np.int64) for n, c in zip(("vec_id", "bin", "n"), out)})
 
-        counts = block_pairs(vectors, queries.join(edges, "vec_id"), count, "vec_id long, bin long, n long", rows, asked)
+        return count
+
+    while True:
+        counts = block_pairs(vectors, queries.join(edges, "vec_id"), counter(width), "vec_id long, bin long, n long", rows, asked)
         total = counts.groupBy("vec_id", "bin").agg(F.sum("n").alias("n"))
         down = Window.partitionBy("vec_id").orderBy(F.desc("bin"))
         reached = total.withColumn("upto", F.sum("n").over(down)).groupBy("vec_id").agg(

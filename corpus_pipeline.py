@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorylake.llm import language, mixing, piece_codec
+from advisorylake.llm import jaccard_join, language, mixing, personal_data, piece_codec
 from advisorylake.llm.common import read, staged, tokenizer_file
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -27,6 +27,18 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     )
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document, the one with the lowest id, of each group of similar ones."""
+    classes = jaccard_join.similar_documents(docs).select(F.col("doc_id").alias("kept_id")).where("class_id = doc_id")
+    return docs.join(classes, F.col("doc_id") == F.col("kept_id"), "left_semi").select(*COLUMNS)
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace personal data in all texts by its kind; every document stays."""
+    clean = personal_data.redact(docs.select(*COLUMNS), personal_data.learn(docs))
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that each source reaches its share of words."""
     taken = mixing.copies(docs).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("taken_id"), "copies")
@@ -41,6 +53,8 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 STAGES = [
     ("language", identify_languages),
+    ("near copies", drop_near_copies),
+    ("personal data", redact_personal_data),
     ("mixing", mix_sources),
     ("pieces", encode_pieces),
 ]
@@ -50,5 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table of ``sf_dir``."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), f"pipeline-{name}")
+        docs = staged(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
     return docs

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # RFC 3339 date-time with a zone ("Z" or +hh:mm); a space may stand for "T".
 # Applied to upper-cased text, so "t" and "z" also pass.
-RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Output format with every microsecond digit and an explicit UTC offset.
 RFC3339_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

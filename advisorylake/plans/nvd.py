@@ -193,6 +193,11 @@ def count_per_window(spark: SparkSession, cves: DataFrame, start_year: int, end_
     )
 
 
+def nvd_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected elements of each page with their reasons, and pages that can't be read, as an alerting feed."""
+    return nvd_source.quarantine_summary(_pages(spark, data_dir))
+
+
 def cves_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded CVEs per UTC publication year, the figure a backfill is sized by.
 

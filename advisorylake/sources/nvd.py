@@ -1,7 +1,7 @@
 """NVD CVE API pages: split into elements, check each, quarantine the bad ones.
 
-A page body is parsed once into a VARIANT and its ``vulnerabilities`` list is
-exploded with positions, so a bad element never loses the rest of its page.
+A page body is cut into the texts of its ``vulnerabilities`` entries, and each
+entry is parsed on its own, so a bad one never loses the rest of its page.
 Unknown keys are ignored, as the NVD record type does; every declared field
 must carry its JSON type.
 """
@@ -120,33 +120,44 @@ def _text(v, path: str):
     return F.when(F.schema_of_variant(got) == "STRING", F.try_variant_get(got, "$", "string"))
 
 
+def _entries(body):
+    """The texts of a page's entries; null if the body is not a JSON object with a list of them."""
+    return F.from_json(body, "vulnerabilities array<string>")["vulnerabilities"]
+
+
+def unread_pages(pages: DataFrame) -> DataFrame:
+    """Pages without a readable list of entries, for a retry or an alert."""
+    reason = F.when(F.try_parse_json("body").isNull(), "body: not parseable JSON").otherwise("body: no list of vulnerabilities")
+    return pages.filter(_entries("body").isNull()).select("page_no", "fetched_at", reason.alias("reason"))
+
+
 def nvd_elements(pages: DataFrame) -> DataFrame:
     """One row per entry of each page's ``vulnerabilities`` list.
 
     Columns: ``page_no``, ``pos`` (0-based), ``cve`` (the element's ``cve``
     value as VARIANT), ``id`` and ``last_modified`` (text, null unless a JSON
-    string), ``errors`` (reasons, empty when valid) and ``valid``. Pages whose
-    body is not JSON give no rows.
+    string), ``errors`` (reasons, empty when valid) and ``valid``. An entry that
+    does not parse alone, such as one with a repeated key, is invalid. Pages whose
+    body is not JSON give no rows; ``unread_pages`` reports them.
     """
-    exploded = pages.select(
+    entry = F.try_parse_json("text")
+    with_cve = pages.select("page_no", F.posexplode(_entries("body")).alias("pos", "text")).select(
         "page_no",
-        F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$.vulnerabilities", "array<variant>")).alias(
-            "pos", "element"
-        ),
-    )
-    with_cve = exploded.select(
-        "page_no", F.col("pos").cast("int").alias("pos"), F.variant_get("element", "$.cve", "variant").alias("cve")
+        F.col("pos").cast("int").alias("pos"),
+        F.try_variant_get(entry, "$.cve", "variant").alias("cve"),
+        F.when(entry.isNull(), F.from_json("text", "cve struct<id: string, lastModified: string>")["cve"]).alias("seen"),
+        (entry.isNull() & F.col("text").isNotNull()).alias("unread"),
     )
     cve = F.col("cve")
-    errors = F.when(cve.isNull() | F.is_variant_null(cve), F.array(F.lit("cve: missing"))).otherwise(
+    errors = F.when(F.col("unread"), F.array(F.lit("element: not parseable JSON"))).when(cve.isNull() | F.is_variant_null(cve), F.array(F.lit("cve: missing"))).otherwise(
         value_errors("cve", NVD_SPEC, "")
     )
     return with_cve.select(
         "page_no",
         "pos",
         "cve",
-        _text(cve, "$.id").alias("id"),
-        _text(cve, "$.lastModified").alias("last_modified"),
+        F.coalesce(_text(cve, "$.id"), "seen.id").alias("id"),
+        F.coalesce(_text(cve, "$.lastModified"), "seen.lastModified").alias("last_modified"),
         errors.alias("errors"),
     ).withColumn("valid", F.size("errors") == 0)
 
@@ -175,3 +186,22 @@ def quarantine(pages: DataFrame) -> DataFrame:
     """Rejected elements with page, position and every reason."""
     elements = nvd_elements(pages).select("page_no", "pos", "id", "errors", "valid")
     return rows_where(elements, "valid", keep=False).select("page_no", "pos", "id", "errors")
+
+
+def quarantine_summary(pages: DataFrame) -> DataFrame:
+    """One row per page with rejected entries, or that can't be read, with every reason."""
+    element = F.struct("pos", "id", F.array_join("errors", "; ").alias("reason"))
+    per_page = nvd_elements(pages).groupBy("page_no").agg(
+        F.count(F.lit(1)).alias("n_elements"), F.array_sort(F.collect_list(F.when(~F.col("valid"), element))).alias("bad")
+    )
+    rejected = per_page.filter(F.size("bad") > 0).join(pages.select("page_no", "fetched_at"), "page_no").select(
+        "page_no", "fetched_at", F.lit(True).alias("readable"), "n_elements", F.size("bad").cast("bigint").alias("n_rejected"),
+        F.col("bad.pos").alias("rejected_pos"), F.col("bad.id").alias("rejected_ids"), F.col("bad.reason").alias("reasons"),
+    )
+    none = F.lit(None).cast("bigint")
+    unread = unread_pages(pages).select(
+        "page_no", "fetched_at", F.lit(False).alias("readable"), none.alias("n_elements"), none.alias("n_rejected"),
+        F.array().cast("array<int>").alias("rejected_pos"), F.array().cast("array<string>").alias("rejected_ids"),
+        F.array("reason").alias("reasons"),
+    )
+    return rejected.unionByName(unread)

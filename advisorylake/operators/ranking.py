@@ -14,6 +14,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from advisorylake.session import written
+
 _LOW_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -22,7 +24,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ids = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    # Range borders are sampled anew whenever the plan runs, so the rows and their
+    # counts must come from the same run.
+    ids = written(ranged.withColumn("_mid", F.monotonically_increasing_id()), "rank")
     ids = ids.withColumn("_part", F.shiftright("_mid", _LOW_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     )

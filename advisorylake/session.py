@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+READ_PARTITIONS_CONF = "spark.advisorylake.readPartitions"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -24,30 +25,23 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table ``<data_dir>/<name>.parquet``, spread over the cores."""
-    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
-
-
-# Largest scan, in input splits, that ``spread`` redistributes: 64 splits
-# are at most 8 GB at Spark's default split size.
-SMALL_SCAN_SPLITS = 64
+    """Read one landed table ``<data_dir>/<name>.parquet``.
 
+    Feed tables may land as few files with few, heavy rows, which Spark reads
+    in few tasks. Where that is too slow, set ``spark.advisorylake.readPartitions``
+    to deal each table out to that many tasks; by default tables are read as
+    they lie.
+    """
+    table = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    partitions = spark.conf.get(READ_PARTITIONS_CONF, None)
+    return table.repartition(int(partitions)) if partitions else table
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` with at least one partition per core when it is a small scan.
 
-    Feed tables hold few, large rows (a page of 100 records, a whole JSON
-    document), and a small file is one row group, so Spark reads it as one
-    task and every per-record check would run on one core. A scan of at most
-    ``SMALL_SCAN_SPLITS`` splits with fewer partitions than the cluster has
-    cores is therefore redistributed round-robin, which shuffles at most a
-    few GB. A large table arrives in many splits and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores and splits <= SMALL_SCAN_SPLITS:
-        return df.repartition(cores)
-    return df
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back, so that later steps see the same rows."""
+    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _is_local(spark: SparkSession) -> bool:

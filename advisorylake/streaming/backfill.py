@@ -2,38 +2,55 @@
 
 Landed REST pages are streamed into a staging folder with Spark's file sink,
 whose checkpoint and commit log make every page land exactly once: a
-stopped backfill restarts after the last staged batch. The live table is
-only written once the stream has staged every landed page; it is then
-replaced, in one committed version, by the deduplicated staging contents.
-The staging folder is then retired with a ``_PUBLISHED`` marker, so a later
-run starts a new backfill instead of republishing it. A backfill that ran
-start to finish in one run removes the staging folder it made.
+stopped backfill restarts after the last staged batch. The live tables, those
+that the regular sync updates, are only written once the stream has staged
+every landed page; each is then replaced, in one committed version, by the
+deduplicated staging contents. After that the staging folder is retired: the next
+backfill starts in a new one, with a checkpoint of its own. A run removes the
+staging folder if it made it; one that an earlier run began is left to the
+retention policy of the shared folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from advisorylake.plans.ghsa import latest_api_rows
+from advisorylake.session import written
 from advisorylake.sinks.tables import TableStore
 from advisorylake.sources import ghsa_api
 from advisorylake.streaming.common import read_stream
 
-LIVE = "ghsa_api"
+REVIEW_CLASSES = ("reviewed", "unreviewed")
 STAGING = "ghsa_api_staging"
-PUBLISHED = "_PUBLISHED"
+PUBLISHED = "ghsa_api_published"
 PAGE_SCHEMA = "page_no bigint, review_type string, fetched_at timestamp, body string"
 
 
+def live_table(review_class: str) -> str:
+    """The stored table of one class, which the regular sync updates."""
+    return f"ghsa_api_{review_class}"
+
+
+def open_backfill(store: TableStore) -> int:
+    """The number of the backfill that is under way, or of the next one."""
+    number = 0
+    while store.has_mark(PUBLISHED, str(number)):
+        number += 1
+    return number
+
+
 def stage_pages(
     spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int | None = 2
 ):
-    """Stage every landed page file into the staging folder; returns the finished query."""
+    """Stage every landed page file into the open backfill's folder; returns the finished query."""
+    number = open_backfill(store)
     stream = read_stream(spark, source, PAGE_SCHEMA, files_per_batch)
     query = (
         stream.writeStream.format("parquet")
-        .option("path", store.table_dir(STAGING))
-        .option("checkpointLocation", checkpoint)
+        .option("path", store.table_dir(f"{STAGING}/{number}"))
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{number}")
         .trigger(availableNow=True)
         .start()
     )
@@ -43,29 +60,20 @@ def stage_pages(
 
 def staged_table(spark: SparkSession, store: TableStore) -> DataFrame:
     """The deduplicated staging contents: per (class, id) the accepted copy last in page order."""
-    staged = spark.read.schema(PAGE_SCHEMA).parquet(store.table_dir(STAGING))
+    staged = spark.read.schema(PAGE_SCHEMA).parquet(store.table_dir(f"{STAGING}/{open_backfill(store)}"))
     return latest_api_rows(ghsa_api.advisories(ghsa_api.check_pages(staged)))
 
 
-def publish(spark: SparkSession, store: TableStore, drop_staging: bool = False) -> str:
-    """Replace the live table with the staged backfill, then retire the staging folder.
-
-    The folder is marked ``_PUBLISHED``; it is also removed when
-    ``drop_staging`` says this run created it.
-    """
-    path = store.write(LIVE, staged_table(spark, store), partition_by=["review_class"])
-    store.mark(STAGING, PUBLISHED)
-    if drop_staging:
-        store.drop(STAGING)
-    return path
-
-
 def run_backfill(
     spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int | None = 2
 ) -> DataFrame:
-    """Stage all landed pages (resuming a stopped run), publish, and return the live table."""
-    if store.has_mark(STAGING, PUBLISHED):
-        raise RuntimeError("this staging folder was already published; start a backfill in a new folder")
-    resumed = store.folder_exists(STAGING)
+    """Stage all landed pages (resuming a stopped run), publish both classes, and return them."""
+    number = open_backfill(store)
+    resumed = store.folder_exists(f"{STAGING}/{number}")
     stage_pages(spark, source, store, checkpoint, files_per_batch)
-    return spark.read.parquet(publish(spark, store, drop_staging=not resumed))
+    rows = written(staged_table(spark, store), "backfill")
+    paths = [store.write(live_table(c), rows.filter(F.col("review_class") == c)) for c in REVIEW_CLASSES]
+    store.mark(PUBLISHED, str(number))
+    if not resumed:
+        store.drop(f"{STAGING}/{number}")
+    return spark.read.parquet(*paths)

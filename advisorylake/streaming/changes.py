@@ -1,11 +1,10 @@
 """Compaction of the advisory repository's commit log as a stream of landed commits.
 
-The per-path state is a stored table holding each path's winning event so
-far. Every micro-batch turns its commits into events and merges them into the
-state by the same total order the batch compaction uses, so a commit that
-lands late and is older loses to the newer event already kept, and a
-replayed batch changes nothing. After all commits the state compacts to the
-same rows as the batch compaction over the whole log.
+Every micro-batch turns its commits into events and appends each path's winning
+one. Reading merges them by the same total order that the batch compaction uses,
+so a commit that lands late and is older loses to a newer event, and a replayed
+batch changes nothing. After all commits the events compact to the same rows as
+the batch compaction over the whole log.
 """
 
 from __future__ import annotations
@@ -24,24 +23,25 @@ COMMIT_SCHEMA = (
 )
 
 
-def merge_events(state: DataFrame | None, commits: DataFrame) -> DataFrame:
-    """The per-path winning events after adding one batch of commits."""
-    evts = changeops.events(changeops.read_commit_files(commits))
-    both = evts if state is None else state.unionByName(evts)
-    return changeops.newest_events(both)
+def batch_events(commits: DataFrame) -> DataFrame:
+    """The per-path winning events of one batch of commits."""
+    return changeops.newest_events(changeops.events(changeops.read_commit_files(commits)))
 
 
 def apply_batch(store: TableStore):
-    """The ``foreachBatch`` function: merge one batch into the state before it."""
+    """The ``foreachBatch`` function: append one batch's events."""
 
     def apply(commits: DataFrame, batch_id: int) -> None:
-        if store.has_version(STATE, batch_id):
-            return
-        store.write(STATE, merge_events(store.read(STATE, before=batch_id), commits), number=batch_id)
+        store.write(STATE, batch_events(commits))
 
     return apply
 
 
+def compact(store: TableStore) -> None:
+    """Merge the appended events into one per path, for a schedule of its own."""
+    store.compact_changes(STATE, changeops.newest_events)
+
+
 def start_change_stream(
     spark: SparkSession,
     source: str,
@@ -56,6 +56,6 @@ def start_change_stream(
 
 
 def compacted(store: TableStore) -> DataFrame | None:
-    """The compacted change log from the current state: one final action per path."""
-    state = store.read(STATE)
-    return None if state is None else changeops.compact(state).drop("patch")
+    """The compacted change log so far: one final action per path."""
+    events = store.read_changes(STATE)
+    return None if events is None else changeops.compact(changeops.newest_events(events)).drop("patch")

@@ -16,8 +16,8 @@ from advisorylake.functions.text import without_trailing_slash
 from advisorylake.functions.times import rfc3339_utc_sql
 from advisorylake.operators import freshness, merge
 from advisorylake.operators.checks import batch_problems, count_of, fail_when
-from advisorylake.operators.dedupe import keep_first
-from advisorylake.session import new_work_dir, prepare, read_table
+from advisorylake.operators.dedupe import keep_first, keep_last
+from advisorylake.session import new_work_dir, prepare, read_table, written
 from advisorylake.sinks.envelope_csv import read_envelope_csv, write_envelope_csv
 from advisorylake.sources import archive, pages, sitemaps
 
@@ -51,7 +51,8 @@ def osv_batch(members: DataFrame) -> DataFrame:
     checked = archive.validate_osv(members)
     rows = archive.envelope(checked)
     problems = batch_problems(checked, [F.try_variant_get("doc", "$.id", "string")], ~F.col("valid"))
-    return fail_when(rows, problems > 0, "OSV archive load aborted: an invalid member or a repeated id")
+    # Written here, so that the check runs whatever the caller then reads of the batch.
+    return written(fail_when(rows, problems > 0, "OSV archive load aborted: an invalid member or a repeated id"), "osv-batch")
 
 
 def load_osv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +175,41 @@ def sync_osv(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> Da
     )
 
 
+def planned_documents(planned: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Envelope rows of the planned advisories (id, loc) from what was fetched for their pages.
+
+    A fetch counts if its body is a valid OSV document with the planned id; the
+    one fetched last wins.
+    """
+    pages_asked = planned.select(F.col("id").alias("planned_id"), without_trailing_slash(F.col("loc")).alias("page"))
+    members = fetches.withColumn("page", without_trailing_slash(F.col("url"))).join(pages_asked, "page").select(
+        F.concat("planned_id", F.lit(".json")).alias("path"), F.col("body").alias("text"), "planned_id", "fetch_no"
+    )
+    rows = archive.envelope(archive.validate_osv(members), keep=["planned_id", "fetch_no"])
+    return keep_last(rows.filter(F.col("id") == F.col("planned_id")), ["id"], [F.col("fetch_no")]).select(
+        "id", "published", "modified", "data"
+    )
+
+
+def refreshed_store(store: DataFrame, planned: DataFrame, documents: DataFrame) -> DataFrame:
+    """The store with the fetched documents, and each row's origin: fetched, outstanding or stored."""
+    waiting = planned.select("id", F.lit("outstanding").alias("origin"))
+    kept = store.join(documents.select("id"), "id", "left_anti").join(waiting, "id", "left").select(
+        "id", "published", "modified", "data", F.coalesce("origin", F.lit("stored")).alias("origin")
+    )
+    return documents.withColumn("origin", F.lit("fetched")).unionByName(kept)
+
+
+def refresh_osv(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
+    """The stored table after a refresh since the mark; a failed fetch keeps the stored row."""
+    store = _store(spark, data_dir)
+    planned = freshness.classify(manifest_at(spark, data_dir, mark), store).filter(F.col("status") != freshness.CURRENT)
+    planned = written(planned.select("id", "loc"), "osv-plan")
+    documents = written(planned_documents(planned, read_table(spark, data_dir, "osv_fetches")), "osv-documents")
+    refreshed = refreshed_store(store, planned, documents)
+    return fail_when(refreshed, count_of(store.limit(1)) == 0, "OSV refresh needs a full load first: the store is empty")
+
+
 def delete_stale_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table without the advisories the refresh plan marks stale."""
     stale = sync_osv(spark, data_dir).filter(F.col("status") == "stale").select("id")

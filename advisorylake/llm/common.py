@@ -33,6 +33,19 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(function, schema)
 
 
+def groups_by_size(texts: list[str], limit: int) -> Iterator[list[str]]:
+    """Runs of ``texts`` of about ``limit`` characters each."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= limit:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def read_file(path: str) -> bytes:
     """A vocabulary file's bytes, read where the job starts and sent along with the tasks."""
     with open(path, "rb") as f:

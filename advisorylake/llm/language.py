@@ -22,7 +22,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 14
 #: Beyond this many n-grams a longer text doesn't make a prediction surer.
 EVIDENCE = 200
-CHUNK_CHARS = 1 << 21
+CHUNK_CHARS = 1 << 18
 
 
 @dataclass(frozen=True)

@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorylake.llm.common import map_batches, read, read_file, tokenizer_file
+from advisorylake.llm.common import groups_by_size, map_batches, read, read_file, tokenizer_file
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 SHORT_WORD = 48
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 19
+GROUP_CHARS = 1 << 20
 NO_RANK = float("inf")
 
 
@@ -157,7 +158,8 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec(model)
         for batch in batches:
-            packed = pieces.encode(batch.column(1).to_pylist())
+            groups = groups_by_size(batch.column(1).to_pylist(), GROUP_CHARS)
+            packed = [ids for group in groups for ids in pieces.encode(group)]
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorylake.llm.common import map_batches, read, read_file, tokenizer_file
+from advisorylake.llm.common import groups_by_size, map_batches, read, read_file, tokenizer_file
 
 BATCH_CHARS = 1 << 20
 CACHED_PIECES = 1 << 20
@@ -66,19 +66,6 @@ def piece_counter(model: bytes) -> PieceCounter:
     return PieceCounter(model)
 
 
-def groups_by_size(texts: list[str], limit: int) -> Iterator[list[str]]:
-    """Runs of ``texts`` of about ``limit`` characters each."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= limit:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
     """Bytes and tokens of each document: doc_id, n_bytes, n_tokens, over_limit.
 

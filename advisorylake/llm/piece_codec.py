@@ -49,6 +49,10 @@ class PieceCodec:
         self.byte_ids = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if self.library.is_byte(i)}
         self.bytes_of = {i: b for b, i in self.byte_ids.items()}
         self.controls = {i for i in range(size) if self.library.is_control(i)}
+        #: What each id stands for on its own; null for bytes that are part of a character.
+        self.texts = ["" if i in self.controls else p for i, p in enumerate(self.pieces)]
+        for i, byte in self.bytes_of.items():
+            self.texts[i] = chr(byte) if byte < 128 else None
         self.check = check
         self.words: dict[str, bytes] = {}
 
@@ -126,6 +130,9 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``: one leading space mark goes, bytes are joined into characters."""
+        found = [self.texts[i] for i in ids]
+        if None not in found:
+            return "".join(found).removeprefix(SPACE).replace(SPACE, " ")
         out: list[str] = []
         run = bytearray()
         for i in ids:
@@ -175,7 +182,7 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec(model)
         for batch in batches:
-            texts = [pieces.decode(ids.as_py() or []) for ids in batch.column(1)]
+            texts = [pieces.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids array<int>, text string")

@@ -8,7 +8,7 @@ whenever the result is computed, even when the result itself is empty.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,12 @@ def fail_when(result: DataFrame, condition: Column, message: str) -> DataFrame:
     return result.unionByName(guard)
 
 
+def stop_when(spark: SparkSession, condition: Column, message: str) -> None:
+    """Raise ``message`` now if the scalar ``condition`` holds; for batches that are already written."""
+    if spark.range(1).select(condition).first()[0]:
+        raise ValueError(message)
+
+
 def fail_on_rows(result: DataFrame, offenders: DataFrame, message: str) -> DataFrame:
     """``result``, failing with ``message`` when ``offenders`` has any row."""
     return fail_when(result, count_of(offenders) > 0, message)

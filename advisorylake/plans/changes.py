@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from advisorylake.functions.text import document_from_patch
 from advisorylake.functions.times import parse_rfc3339, rfc3339_utc_sql
 from advisorylake.operators import changes, merge
-from advisorylake.operators.checks import batch_problems, count_of, fail_when, rows_where
+from advisorylake.operators.checks import batch_problems, count_of, fail_when, repeated_keys, rows_where, stop_when
+from advisorylake.operators.dedupe import keep_last
 from advisorylake.plans import ghsa
-from advisorylake.session import prepare, read_table
+from advisorylake.session import prepare, read_table, written
 from advisorylake.sinks.runs import feed_marks
 from advisorylake.sources import archive
 
@@ -24,6 +25,12 @@ DEFAULT_SINCE = "2026-11-01T00:00:00Z"
 # The run-log name of the repository sync.
 REPO_FEED = "ghsa_repo"
 
+# Key of the stored table.
+KEY = ["review_class", "id"]
+
+# Actions on files whose current contents are fetched, as no patch holds them whole.
+CONTENT_ACTIONS = ["update", "reload"]
+
 
 def _commits(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
@@ -103,13 +110,12 @@ def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_compacted(table: DataFrame, compact: DataFrame) -> DataFrame:
     """The loaded table after the compacted deletes and patch upserts, with each row's origin."""
-    keys = ["review_class", "id"]
-    deletes = compact.filter(F.col("action") == "delete").select(*keys)
+    deletes = compact.filter(F.col("action") == "delete").select(*KEY)
     upserts = patch_documents(compact, unique=True).select(
-        *keys, "published", "modified", F.col("document").alias("data"), F.lit("patch").alias("origin")
+        *KEY, "published", "modified", F.col("document").alias("data"), F.lit("patch").alias("origin")
     )
-    stored = table.select(*keys, "published", "modified", "data", F.lit("archive").alias("origin"))
-    return merge.apply_changes(stored, deletes, upserts, keys, checked=True)
+    stored = table.select(*KEY, "published", "modified", "data", F.lit("archive").alias("origin"))
+    return merge.apply_changes(stored, deletes, upserts, KEY, checked=True)
 
 
 def apply_repo_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +124,84 @@ def apply_repo_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return applied.select("review_class", "id", "published", "modified", "origin")
 
 
+def file_contents(compact: DataFrame, files: DataFrame) -> DataFrame:
+    """Envelope rows of edited and renamed files, from the contents fetched for them.
+
+    A text counts if it is a valid GitHub advisory with the file's id; of a
+    path's texts, the one fetched last wins.
+    """
+    edited = compact.filter(F.col("action").isin(CONTENT_ACTIONS)).select(
+        "path", "review_class", F.col("id").alias("file_id")
+    )
+    texts = files.select("path", "fetch_no", "text").join(edited, "path")
+    checked = archive.check_documents(texts, archive.GHSA_SPEC, archive.GHSA_ID_LIMIT)
+    found = archive.envelope(checked, ["path", "review_class", "file_id", "fetch_no"], archive.ghsa_document)
+    latest = keep_last(found.filter(F.col("id") == F.col("file_id")), ["path"], [F.col("fetch_no")])
+    return latest.select("path", "review_class", *archive.ENVELOPE)
+
+
+def changed_documents(compact: DataFrame, files: DataFrame) -> DataFrame:
+    """The documents that the change log brings, by path: added files from patches, others from fetched contents.
+
+    Written once. Raises when two files bring the same id to one class.
+    """
+    added = patch_documents(compact).withColumn("doc", F.try_parse_json("document"))
+    patched = added.select(
+        "path", *KEY, "published", "modified", archive.ghsa_document(F.col("doc")).alias("data"), F.lit("patch").alias("origin")
+    )
+    fetched = file_contents(compact, files).withColumn("origin", F.lit("contents"))
+    documents = written(patched.unionByName(fetched), "ghsa-documents")
+    repeated = count_of(repeated_keys(documents, KEY))
+    stop_when(documents.sparkSession, repeated > 0, "two changed files bring the same advisory to one class")
+    return documents
+
+
+def pending_changes(compact: DataFrame, documents: DataFrame) -> DataFrame:
+    """Changes of edited and renamed files that have no valid contents yet."""
+    edited = compact.filter(F.col("action").isin(CONTENT_ACTIONS))
+    return edited.join(documents.select("path"), "path", "left_anti")
+
+
+def refreshed_classes(table: DataFrame, compact: DataFrame, documents: DataFrame) -> DataFrame:
+    """The stored table after the change log, with each row's origin; no advisory is lost.
+
+    Deleted rows go and documents replace the rows of their keys. A file
+    without contents keeps its stored row; after a move between the classes it
+    takes over the row deleted from the other one.
+    """
+    table = table.select(*KEY, "published", "modified", "data")
+    deleted = compact.filter(F.col("action") == "delete").select(*KEY).distinct()
+    waiting = pending_changes(compact, documents).select(*KEY).distinct().join(documents.select(*KEY), KEY, "left_anti")
+    marks = deleted.withColumn("gone", F.lit(True)).join(waiting.withColumn("waits", F.lit(True)), KEY, "full_outer")
+    kept = (
+        table.join(documents.select(*KEY), KEY, "left_anti")
+        .join(marks, KEY, "left")
+        .filter("waits or gone is null")
+        .withColumn("origin", F.when(F.col("waits"), "pending").otherwise("archive"))
+        .drop("gone", "waits")
+    )
+    reviewed, unreviewed = changes.REVIEW_CLASSES
+    other_class = F.when(F.col("review_class") == reviewed, unreviewed).otherwise(reviewed)
+    moved = (
+        table.join(deleted, KEY, "left_semi")
+        .withColumn("review_class", other_class)
+        .join(waiting.join(table.select(*KEY), KEY, "left_anti"), KEY, "left_semi")
+        .withColumn("origin", F.lit("pending"))
+    )
+    return documents.drop("path").unionByName(kept).unionByName(moved)
+
+
+def refresh_ghsa_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The GitHub archive table after the whole commit log, edited and renamed files with their current contents."""
+    compact = written(compacted(_commits(spark, data_dir)), "ghsa-changes")
+    documents = changed_documents(compact, read_table(spark, data_dir, "repo_files"))
+    return refreshed_classes(ghsa.load_ghsa_repo(spark, data_dir), compact, documents)
+
+
 def delete_report(table: DataFrame, compact: DataFrame) -> DataFrame:
     """Requested deletes per class against the stored rows they actually remove."""
-    keys = ["review_class", "id"]
-    requested = compact.filter(F.col("action") == "delete").select(*keys)
-    hits = requested.join(table.select(*keys, F.lit(True).alias("_stored")), keys, "left")
+    requested = compact.filter(F.col("action") == "delete").select(*KEY)
+    hits = requested.join(table.select(*KEY, F.lit(True).alias("_stored")), KEY, "left")
     return hits.groupBy("review_class").agg(
         F.count(F.lit(1)).alias("requested"), F.count_if(F.col("_stored").isNotNull()).alias("deleted")
     )
@@ -166,10 +245,10 @@ def sync_ghsa_repo(spark: SparkSession, data_dir: str, since: str | None = None)
     commits = _commits(spark, data_dir)
     when = changes.commit_time(commits)
     recent = commits.filter(when.isNull() | (when >= mark))
-    compact = compacted(recent.filter(changes.commit_time(recent).isNotNull()))
+    compact = written(compacted(recent.filter(changes.commit_time(recent).isNotNull())), "ghsa-changes")
     if needs_reload(recent, compact):
         return full
-    return apply_compacted(loaded, compact)
+    return refreshed_classes(loaded, compact, changed_documents(compact, read_table(spark, data_dir, "repo_files")))
 
 
 _COMMIT_TIME_SQL = (

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorylake.functions.times import parse_rfc3339
-from advisorylake.operators.checks import batch_problems, fail_when, rows_where
+from advisorylake.operators.checks import batch_problems, stop_when
 from advisorylake.operators.dedupe import keep_last
-from advisorylake.session import prepare, read_table
+from advisorylake.session import prepare, read_table, written
 from advisorylake.sources import archive, ghsa_api
 
 DEFAULT_API_MARK = "2026-06-15T13:45:00Z"
@@ -45,39 +44,39 @@ def read_ghsa_osv(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.typed_ghsa(archive.validate_ghsa(_members(spark, data_dir)))
 
 
-def ghsa_batch(members: DataFrame) -> DataFrame:
-    """Envelope rows of both classes; invalid members are skipped.
+def checked_batch(members: DataFrame) -> DataFrame:
+    """Every routed member as an envelope row with its path, class, validity and reasons.
 
-    Computing it fails when a routed document's id is longer than 19
-    characters or a class holds an id twice.
+    Members are parsed and checked once and written. Raises when a document's
+    id is longer than 19 characters, or when a class holds a valid id twice.
     """
-    checked = archive.validate_ghsa(members)
-    doc = F.col("doc")
-    modified = parse_rfc3339(F.try_variant_get(doc, "$.modified", "string"))
-    published = parse_rfc3339(F.try_variant_get(doc, "$.published", "string"))
-    rows = rows_where(checked.drop("text", "errors"), "valid").select(
+    too_long = F.char_length(archive.id_text(F.col("doc"))) > archive.GHSA_ID_LIMIT
+    checked = archive.validate_ghsa(members).select(
+        "path",
         "review_class",
-        F.try_variant_get(doc, "$.id", "string").alias("id"),
-        F.coalesce(published, modified).alias("published"),
-        modified.alias("modified"),
-        archive.ghsa_document(doc).alias("data"),
+        *archive.envelope_columns(archive.ghsa_document),
+        "valid",
+        "errors",
+        F.coalesce(too_long, F.lit(False)).alias("too_long"),
     )
-    id_text = F.try_variant_get(doc, "$.id", "string")
-    too_long = (F.schema_of_variant(F.variant_get(doc, "$.id", "variant")) == "STRING") & (
-        F.char_length(id_text) > archive.GHSA_ID_LIMIT
-    )
-    # Invalid members are skipped, except that an over-long id aborts; valid
-    # members must not repeat an id within their class.
-    counted = rows_where(checked.withColumn("_too_long", too_long).withColumn("_counted", F.col("valid") | F.col("_too_long")), "_counted")
-    problems = batch_problems(counted, [F.col("review_class"), id_text], F.col("_too_long"))
-    return fail_when(
-        rows, problems > 0, "GitHub archive load aborted: an id over 19 characters or an id repeated in a class"
+    batch = written(checked, "ghsa-batch")
+    problems = batch_problems(batch.filter("valid or too_long"), [F.col("review_class"), F.col("id")], F.col("too_long"))
+    stop_when(
+        batch.sparkSession,
+        problems > 0,
+        "GitHub archive load aborted: an id over 19 characters or an id repeated in a class",
     )
+    return batch
+
+
+def valid_rows(batch: DataFrame) -> DataFrame:
+    """The stored rows of a checked batch; invalid members are skipped."""
+    return batch.filter("valid").select("review_class", *archive.ENVELOPE)
 
 
 def load_ghsa_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both review classes of the archive as envelope rows."""
-    return ghsa_batch(_members(spark, data_dir))
+    return valid_rows(checked_batch(_members(spark, data_dir)))
 
 
 def _checked_pages(spark, data_dir) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from advisorylake.functions.text import without_trailing_slash
 from advisorylake.functions.times import rfc3339_utc_sql
 from advisorylake.operators import freshness, merge
-from advisorylake.operators.checks import batch_problems, count_of, fail_when
+from advisorylake.operators.checks import batch_problems, count_of, fail_when, stop_when
 from advisorylake.operators.dedupe import keep_first, keep_last
 from advisorylake.session import new_work_dir, prepare, read_table, written
 from advisorylake.sinks.envelope_csv import read_envelope_csv, write_envelope_csv
@@ -47,12 +47,15 @@ def read_osv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def osv_batch(members: DataFrame) -> DataFrame:
-    """The archive as envelope rows; computing it fails on any invalid member or repeated id."""
-    checked = archive.validate_osv(members)
-    rows = archive.envelope(checked)
-    problems = batch_problems(checked, [F.try_variant_get("doc", "$.id", "string")], ~F.col("valid"))
-    # Written here, so that the check runs whatever the caller then reads of the batch.
-    return written(fail_when(rows, problems > 0, "OSV archive load aborted: an invalid member or a repeated id"), "osv-batch")
+    """The archive as envelope rows; raises on any invalid member or repeated id.
+
+    Members are parsed and checked once, and the batch is tested as written,
+    before any of its rows are used.
+    """
+    batch = written(archive.validate_osv(members).select("valid", *archive.envelope_columns()), "osv-batch")
+    problems = batch_problems(batch, [F.col("id")], ~F.col("valid"))
+    stop_when(batch.sparkSession, problems > 0, "OSV archive load aborted: an invalid member or a repeated id")
+    return batch.select(*archive.ENVELOPE)
 
 
 def load_osv(spark: SparkSession, data_dir: str) -> DataFrame:

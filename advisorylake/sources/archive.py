@@ -10,6 +10,8 @@ zone.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,9 @@ from advisorylake.operators.checks import rows_where
 OSV_ID_LIMIT = 48
 GHSA_ID_LIMIT = 19
 
+# Columns of a stored archive document.
+ENVELOPE = ["id", "published", "modified", "data"]
+
 # Path prefixes of the two GitHub review classes inside the archive.
 GHSA_PREFIXES = [
     ("advisory-database-main/advisories/github-reviewed", "github-reviewed"),
@@ -128,7 +133,8 @@ GHSA_SPEC = osv_spec(
 )
 
 
-def _id_text(doc: Column) -> Column:
+def id_text(doc: Column) -> Column:
+    """The document's id; null unless it is text."""
     got = F.variant_get(doc, "$.id", "variant")
     return F.when(F.schema_of_variant(got) == "STRING", F.try_variant_get(got, "$", "string"))
 
@@ -140,7 +146,7 @@ def check_documents(members: DataFrame, spec: Obj, id_limit: int) -> DataFrame:
     """
     doc = F.try_parse_json("text")
     parsed = members.withColumn("doc", doc)
-    doc_id = _id_text(F.col("doc"))
+    doc_id = id_text(F.col("doc"))
     too_long = F.when(
         F.char_length(doc_id) > id_limit, F.array(F.lit(f"id: longer than {id_limit} characters"))
     ).otherwise(F.array().cast("array<string>"))
@@ -174,8 +180,8 @@ def typed_osv(checked: DataFrame) -> DataFrame:
     )
 
 
-def envelope(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Envelope rows of valid checked members: id, published (else modified), modified, data.
+def envelope_columns(document: Callable[[Column], Column] = F.to_json) -> list[Column]:
+    """id, published (else modified), modified and data from the parsed ``doc``.
 
     ``data`` is the document as compact JSON text; the published fallback
     does not alter it.
@@ -183,13 +189,19 @@ def envelope(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
     doc = F.col("doc")
     modified = parse_rfc3339(F.try_variant_get(doc, "$.modified", "string"))
     published = parse_rfc3339(F.try_variant_get(doc, "$.published", "string"))
-    return rows_where(checked.drop("text", "errors"), "valid").select(
-        *(keep or []),
+    return [
         F.try_variant_get(doc, "$.id", "string").alias("id"),
         F.coalesce(published, modified).alias("published"),
         modified.alias("modified"),
-        F.to_json(doc).alias("data"),
-    )
+        document(doc).alias("data"),
+    ]
+
+
+def envelope(
+    checked: DataFrame, keep: Sequence[str] = (), document: Callable[[Column], Column] = F.to_json
+) -> DataFrame:
+    """Envelope rows of valid checked members, after the columns to ``keep``."""
+    return rows_where(checked.drop("text", "errors"), "valid").select(*keep, *envelope_columns(document))
 
 
 def route_by_review(members: DataFrame) -> DataFrame:

@@ -155,6 +155,27 @@ def codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+def encoded_groups(pieces: PieceCodec, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` for a batch of doc_id and text, in groups of about a million characters."""
+    start = 0
+    for group in groups_by_size(batch.column(1).to_pylist(), GROUP_CHARS):
+        packed = pieces.encode(group)
+        offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(group)), ids], ["doc_id", "ids"])
+        start += len(group)
+
+
+def with_texts(pieces: PieceCodec, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch of doc_id and ids with the decoded ``text``."""
+    texts = [pieces.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column(1)]
+    return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text, without begin and end ids.
 
@@ -163,16 +184,10 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     model = read_file(model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = codec(model)
         for batch in batches:
-            groups = groups_by_size(batch.column(1).to_pylist(), GROUP_CHARS)
-            packed = [ids for group in groups for ids in pieces.encode(group)]
-            offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            yield from encoded_groups(codec(model), batch)
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return map_batches(rows, encode, "doc_id long, ids array<int>")
+    return map_batches(_texts(docs), encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -180,18 +195,27 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     model = read_file(model_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = codec(model)
         for batch in batches:
-            texts = [pieces.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            yield with_texts(codec(model), batch)
 
     return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids array<int>, text string")
 
 
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """``encode_texts`` followed by ``decode_ids``, in one pass and one Python worker a task."""
+    model = read_file(model_path)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in encoded_groups(codec(model), batch):
+                yield with_texts(codec(model), group)
+
+    return map_batches(_texts(docs), both, "doc_id long, ids array<int>, text string")
+
+
 def document_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's ids and of the text they decode to, to compare two corpus builds."""
-    path = tokenizer_file("piece_bpe_32k.model")
-    coded = decode_ids(encode_texts(read(spark, data_dir, "documents"), path), path)
+    coded = round_trip(read(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from advisorylake.llm.common import tokenizer_file
-from advisorylake.llm.piece_codec import PieceCodec, decode_ids, encode_texts
+from advisorylake.llm.piece_codec import PieceCodec, decode_ids, encode_texts, round_trip
 from advisorylake.llm.token_counts import token_counts
 
 # Made up for the tests: spaces, control strings, several scripts, bytes without a piece, very long words.
@@ -34,6 +34,7 @@ def test_pieces_match_the_library(docs):
     path = tokenizer_file("piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
     found = {r.doc_id: r for r in decode_ids(encode_texts(docs(ODD), path), path).collect()}
+    assert found == {r.doc_id: r for r in round_trip(docs(ODD), path).collect()}
     for i, text in enumerate(ODD):
         ids = library.encode(text or "")
         assert found[i].ids == ids

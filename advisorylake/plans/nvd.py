@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advisorylake.functions.times import parse_utc
@@ -134,7 +134,8 @@ def winning_elements(valid: DataFrame) -> DataFrame:
 
 def build_cves(valid: DataFrame, scores: DataFrame) -> DataFrame:
     """The stored cves table from valid elements and latest scores."""
-    flat = cveops.flatten_cve(winning_elements(valid)).drop("epss_score")
+    # Flattened first, so that the unused parts of the records are not shuffled.
+    flat = winning_elements(cveops.flatten_cve(valid, keep=KEYS).drop("epss_score"))
     return epss_source.attach_scores(flat, scores).select(*CVE_COLUMNS)
 
 
@@ -143,6 +144,45 @@ def sync_nvd(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_cves(_valid(spark, data_dir), _scores(spark, data_dir))
 
 
+def loaded_cves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id and published text of every row of the cves table, without shuffling the other columns."""
+    elements = _valid(spark, data_dir).select("id", *KEYS, F.col("cve.published").alias("published"))
+    return winning_elements(elements).select("id", "published")
+
+
+def cve_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each page changed in the cves table: new CVEs, and the fields that differ for known ones."""
+    return version_changes(cveops.flatten_cve(_valid(spark, data_dir), keep=KEYS))
+
+
+def version_changes(elements: DataFrame) -> DataFrame:
+    """Each CVE's first version, and every later one that differs from the version before it.
+
+    A page's first element of an id is its version there. Only one version and
+    its predecessor are held at a time, however many a CVE has.
+    """
+    compared = [c for c in CVE_COLUMNS if c not in ("id", "last_modified", "epss_score")]
+    versions = keep_first(elements, ["id", "page_no"], [F.col("pos")])
+    before = F.lag(F.struct(*compared)).over(Window.partitionBy("id").orderBy("page_no"))
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col("before")[c]), F.lit(c)) for c in compared])
+    )
+    new = F.col("before").isNull()
+    return (
+        versions.withColumn("before", before)
+        .select(
+            "id",
+            "page_no",
+            F.when(new, "new").otherwise("changed").alias("change"),
+            F.when(new, F.array().cast("array<string>")).otherwise(differing).alias("changed_fields"),
+            F.col("before.cvss_base_score").alias("old_score"),
+            F.col("cvss_base_score").alias("new_score"),
+            "last_modified",
+        )
+        .filter((F.col("change") == "new") | (F.size("changed_fields") > 0))
+    )
+
+
 def build_configurations(valid: DataFrame) -> DataFrame:
     """The stored configurations table: one row per id, its combinations or []."""
     return winning_elements(valid).select(
@@ -162,7 +202,7 @@ def backfill_windows(
 
     Windows with no CVE appear with 0; the last window ends at the span's end.
     """
-    cves = sync_nvd(spark, data_dir)
+    cves = loaded_cves(spark, data_dir)
     return count_per_window(spark, cves, start_year, end_year, days)
 
 
@@ -204,7 +244,7 @@ def cves_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts rows of the cves table whose published text reads as a UTC time;
     unreadable times are left out. Only years with CVEs appear.
     """
-    cves = sync_nvd(spark, data_dir)
+    cves = loaded_cves(spark, data_dir)
     published = parse_utc(F.col("published"))
     return (
         cves.select(F.year(published).alias("year"))
@@ -221,7 +261,7 @@ def cves_in_time_range(
     hi: str = "2024-12-31T23:59:59.999",
 ) -> DataFrame:
     """Loaded CVEs whose published time, read as UTC, lies in [lo, hi]."""
-    cves = sync_nvd(spark, data_dir)
+    cves = loaded_cves(spark, data_dir)
     return cves.select("id", parse_utc(F.col("published")).alias("published")).filter(
         F.col("published").between(F.to_timestamp(F.lit(lo)), F.to_timestamp(F.lit(hi)))
     )

@@ -35,7 +35,7 @@ def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        one("cves", nvd.sync_nvd(spark, data_dir))
+        one("cves", nvd.loaded_cves(spark, data_dir))
         .unionByName(one("osv", osv.load_osv(spark, data_dir)))
         .unionByName(by_class)
         .unionByName(one("exploits", exploits.sync_exploits(spark, data_dir)))

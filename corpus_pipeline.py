@@ -16,15 +16,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language; fill in missing languages.
+    """Drop documents without a letter in their text; fill in missing languages.
 
-    The classifier learns from the documents that state their language. Null
-    texts and texts without a letter go.
+    The classifier learns from the documents that state their language. Its
+    predictions and scores reject no document: only null texts and texts without
+    a letter go. If no document states a language, missing ones become 'und'.
     """
-    found = language.predict(docs, language.train(docs), *COLUMNS)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(
-        *(F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else c for c in COLUMNS)
-    )
+    found = language.predict(docs.where(F.col("text").rlike(r"\p{L}")), language.train(docs), *COLUMNS)
+    return found.select(*(F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else c for c in COLUMNS))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

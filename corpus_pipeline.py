@@ -27,9 +27,19 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the lowest id, of each group of similar ones."""
-    classes = jaccard_join.similar_documents(docs).select(F.col("doc_id").alias("kept_id")).where("class_id = doc_id")
-    return docs.join(classes, F.col("doc_id") == F.col("kept_id"), "left_semi").select(*COLUMNS)
+    """Keep one document, the one with the lowest id, of each group of similar ones.
+
+    Of rows that repeat an id only one takes part: the one whose text sorts last.
+    Documents without an id can't be chosen by it, so all of them stay.
+    """
+    named = docs.where("doc_id is not null").select(*COLUMNS)
+    if not named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        rest = [c for c in COLUMNS if c != "doc_id"]
+        one = named.groupBy("doc_id").agg(F.max(F.struct("text", *(c for c in rest if c != "text"))).alias("row"))
+        named = staged(one.select("doc_id", *(F.col(f"row.{c}").alias(c) for c in rest)).select(*COLUMNS), "pipeline-unique-ids")
+    classes = jaccard_join.similar_documents(named).select(F.col("doc_id").alias("kept_id")).where("class_id = doc_id")
+    kept = named.join(classes, F.col("doc_id") == F.col("kept_id"), "left_semi").select(*COLUMNS)
+    return kept.unionByName(docs.where("doc_id is null").select(*COLUMNS))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,3 +12,13 @@ def test_languages_reject_only_texts_without_letters(spark, docs):
     labelled = [("der Hund und die Katze", "de", "a"), ("der Hund", None, "a"), ("12", "de", "a")]
     kept = corpus_pipeline.identify_languages(spark, docs(labelled), "").collect()
     assert sorted((r.doc_id, r.lang) for r in kept) == [(0, "de"), (1, "de")]
+
+
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    rows = [(1, "one two three four five six"), (2, "one two three four five six"), (3, "alone here"), (3, "alone here"), (4, "x"), (4, "y"),
+            (5, "x"), (None, "no id"), (None, "alone here")]
+    table = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, rows[0][1]), (3, "alone here"), (4, "y"), (5, "x"), (None, "no id"), (None, "alone here")], key=str
+    )

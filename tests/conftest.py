@@ -6,7 +6,6 @@ The folder holding the landed tables (with ``sf0.001``, ``sf0.01`` and
 
 from __future__ import annotations
 
-import json
 import os
 import sys
 import tempfile
@@ -48,40 +47,3 @@ def small_dir(data_root) -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def rows(df, *cols):
-    """Collected rows of ``df`` as sorted tuples of ``cols`` (all columns when none given)."""
-    cols = cols or tuple(df.columns)
-    return sorted(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
-
-
-def make_cve(cve_id: str, **fields) -> dict:
-    """A valid NVD CVE record with the given fields replaced; made up for the tests."""
-    cve = {
-        "id": cve_id,
-        "sourceIdentifier": "cve@example.test.invalid",
-        "published": "2024-03-01T10:00:00.000",
-        "lastModified": "2024-03-02T10:00:00.000",
-        "vulnStatus": "Analyzed",
-        "descriptions": [{"lang": "en", "value": "A made-up flaw."}],
-        "metrics": {},
-        "references": [{"url": "https://example.test.invalid/a", "source": "cve@example.test.invalid"}],
-    }
-    cve.update(fields)
-    return {k: v for k, v in cve.items() if v is not None}
-
-
-def nvd_page_rows(pages: list[list[dict]]) -> list[tuple]:
-    """``nvd_pages`` rows holding the given lists of CVE records, one page each."""
-    import datetime as dt
-
-    out = []
-    for no, cves in enumerate(pages):
-        body = {"resultsPerPage": len(cves), "startIndex": 0, "totalResults": len(cves),
-                "vulnerabilities": [{"cve": c} for c in cves]}
-        out.append((no, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), no * 100, json.dumps(body)))
-    return out
-
-
-NVD_PAGE_SCHEMA = "page_no bigint, fetched_at timestamp, start_index bigint, body string"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from advisorylake.operators import changes
 from advisorylake.plans.changes import apply_compacted
-from conftest import rows
+from helpers import rows
 
 COMMITS = (
     "commit_url string, list_pos bigint, author_date string, committer_date string, "

@@ -9,7 +9,7 @@ import pytest
 
 from advisorylake.operators import merge
 from advisorylake.sources import files, sitemaps
-from conftest import rows
+from helpers import rows
 
 
 def test_zip_members_are_read_in_slices(spark, scratch):

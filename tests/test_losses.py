@@ -13,7 +13,7 @@ from advisorylake.operators.ranking import global_rank
 from advisorylake.plans import exploits, osv
 from advisorylake.schemas import EXPLOIT_FIELDS
 from advisorylake.sources import epss, nvd
-from conftest import NVD_PAGE_SCHEMA, make_cve, nvd_page_rows
+from helpers import NVD_PAGE_SCHEMA, make_cve, nvd_page_rows
 
 DAY = dt.datetime(2026, 7, 1)
 

@@ -9,7 +9,7 @@ import pytest
 from advisorylake.operators import freshness
 from advisorylake.plans import osv
 from advisorylake.sources import pages, sitemaps
-from conftest import rows
+from helpers import rows
 
 MARK = "2026-06-01T00:00:00Z"
 

@@ -182,16 +182,15 @@ class Obj(Spec):
 
 @dataclass(frozen=True)
 class OneKey(Spec):
-    """An object holding exactly one of ``keys``, as a string; other keys are free."""
+    """An object holding one of ``keys``, as a string, and nothing else."""
 
     keys: Sequence[str]
 
     def errors(self, base, jp, label, depth=0):
         as_map = _get(base, jp, "map<string,variant>")
-        present = f"size(array_intersect(map_keys({as_map}), array({_in(self.keys)})))"
         picked = "coalesce(" + ", ".join(_at(base, f"{jp}.{k}") for k in self.keys) + ")"
-        ok = f"{as_map} IS NOT NULL AND {present} = 1 AND schema_of_variant({picked}) = 'STRING'"
-        return _unless(ok, label, "must hold exactly one of " + "/".join(self.keys))
+        ok = f"size({as_map}) = 1 AND schema_of_variant({picked}) = 'STRING'"
+        return _unless(ok, label, "must hold one of " + "/".join(self.keys) + " and nothing else")
 
 
 def _value_errors(spec: Spec, e: str, label: str, depth: int) -> str:

@@ -55,6 +55,38 @@ def number_or_zero(text: Column) -> Column:
     return F.coalesce(F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")), F.lit(0.0))
 
 
+# JSON as its standard has it: Spark's readers would also take single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _json_list(body: Column, field: str, item: str) -> Column:
+    """The list ``field`` of a text that is one JSON object, read as an array of ``item``; else null.
+
+    Spark's readers ignore what follows the first value in a text. So the body is
+    read as the first of two list items, which text after it would break or shift.
+    """
+    both = F.from_json(
+        F.concat(F.lit("["), body, F.lit(',{"end":true}]')), f"array<struct<{field}: array<{item}>, end: boolean>>", STRICT_JSON
+    )
+    return F.when((F.size(both) == 2) & F.get(both, 1)["end"], F.get(both, 0)[field])
+
+
+def json_items(body: Column, field: str) -> Column:
+    """The items of the list ``field`` of a text that is one JSON object; null for any other text.
+
+    An array of ``value`` (VARIANT) and ``text``. A repeated key in one item would
+    make all of them unreadable as VARIANT. Then each is read alone: ``text`` holds
+    it as JSON, and ``value`` is null where the item can't be read.
+    """
+    together = F.transform(
+        _json_list(body, field, "variant"), lambda v: F.struct(v.alias("value"), F.lit(None).cast("string").alias("text"))
+    )
+    alone = F.transform(
+        _json_list(body, field, "string"), lambda t: F.struct(F.try_parse_json(t).alias("value"), t.alias("text"))
+    )
+    return F.coalesce(together, alone)
+
+
 def strip_ws(text: Column) -> Column:
     """Remove surrounding white space of any kind (``trim`` only removes spaces)."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")

@@ -1,9 +1,10 @@
 """Whole-batch conditions that must fail a job instead of emitting rows.
 
 A load that must abort when any member is invalid, or when a key repeats,
-cannot decide row by row. ``fail_when`` attaches the condition as a scalar
-subquery to a one-row guard unioned with the result, so the failure is raised
-whenever the result is computed, even when the result itself is empty.
+cannot decide row by row. ``stop_when`` and ``stop_on_rows`` test the condition
+where the job is put together, before any of its rows can be used, so no later
+filter removes the failure. The batch that they test should be written already,
+or it is computed once more for its rows.
 """
 
 from __future__ import annotations
@@ -17,25 +18,16 @@ def count_of(df: DataFrame) -> Column:
     return df.agg(F.count(F.lit(1))).scalar()
 
 
-def fail_when(result: DataFrame, condition: Column, message: str) -> DataFrame:
-    """``result`` unchanged, but computing it raises ``message`` when ``condition`` holds."""
-    spark = result.sparkSession
-    trip = F.coalesce(F.when(condition, F.raise_error(F.lit(message))).cast("boolean"), F.lit(False))
-    guard = spark.range(1).filter(trip).select(
-        *[F.lit(None).cast(field.dataType).alias(field.name) for field in result.schema.fields]
-    )
-    return result.unionByName(guard)
-
-
 def stop_when(spark: SparkSession, condition: Column, message: str) -> None:
-    """Raise ``message`` now if the scalar ``condition`` holds; for batches that are already written."""
+    """Raise ``message`` now if the scalar ``condition`` holds."""
     if spark.range(1).select(condition).first()[0]:
         raise ValueError(message)
 
 
-def fail_on_rows(result: DataFrame, offenders: DataFrame, message: str) -> DataFrame:
-    """``result``, failing with ``message`` when ``offenders`` has any row."""
-    return fail_when(result, count_of(offenders) > 0, message)
+def stop_on_rows(offenders: DataFrame, message: str) -> None:
+    """Raise ``message`` now if ``offenders`` has any row."""
+    if not offenders.isEmpty():
+        raise ValueError(message)
 
 
 def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -43,22 +35,20 @@ def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
 
 
-def batch_problems(checked: DataFrame, keys: list[Column], bad: Column) -> Column:
-    """Number of bad rows plus repeated good keys, as one scalar from one pass.
+def documents_once(batch: DataFrame, keys: list[str], digest: str, message: str) -> DataFrame:
+    """A written batch with exact repeats of a document taken out; raises ``message`` if two documents share a key.
 
-    Bad rows are grouped under a null key, good rows under ``keys``; the
-    per-key partial counts are combined inside each task before the shuffle,
-    so a key with many rows never lands whole on one task.
+    ``digest`` is a column that differs between different documents. Keys are
+    counted inside each task before the shuffle, so a key with many rows never
+    lands whole on one task, and a batch without repeats isn't shuffled itself.
     """
-    good = ~bad
-    key = F.when(good, F.struct(*keys))
-    per_key = checked.groupBy(key.alias("_key")).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(bad).alias("_bad")
+    per_key = batch.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), (F.min(digest) != F.max(digest)).alias("conflict")
     )
-    return per_key.agg(
-        F.coalesce(F.sum("_bad"), F.lit(0))
-        + F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1))
-    ).scalar()
+    found = per_key.agg(F.count_if("conflict").alias("conflicts"), F.count_if(F.col("n") > 1).alias("repeats")).first()
+    if found["conflicts"]:
+        raise ValueError(message)
+    return batch.dropDuplicates(keys) if found["repeats"] else batch
 
 
 def rows_where(df: DataFrame, flag: str, keep: bool = True) -> DataFrame:

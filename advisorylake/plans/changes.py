@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorylake.functions.text import document_from_patch
+from advisorylake.functions.text import document_from_patch, id_from_path
 from advisorylake.functions.times import parse_rfc3339, rfc3339_utc_sql
 from advisorylake.operators import changes, merge
-from advisorylake.operators.checks import batch_problems, count_of, fail_when, repeated_keys, rows_where, stop_when
+from advisorylake.operators.checks import repeated_keys, stop_on_rows
 from advisorylake.operators.dedupe import keep_last
 from advisorylake.plans import ghsa
 from advisorylake.session import prepare, read_table, written
@@ -69,9 +69,9 @@ def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def patch_documents(compact: DataFrame, unique: bool = False) -> DataFrame:
     """Documents of added files recovered from their patches.
 
-    Computing it fails when an added file has no patch or its document is not
-    a valid GitHub advisory; with ``unique`` also when a class gets the same
-    id twice. Both conditions are counted in one pass.
+    The documents are read and checked once, and written. Raises when an added
+    file has no patch or its document is not a valid GitHub advisory; with
+    ``unique`` also when a class gets the same id twice.
     """
     added = compact.filter(F.col("action") == "add").select(
         "path", "review_class", document_from_patch(F.col("patch")).alias("text")
@@ -87,14 +87,13 @@ def patch_documents(compact: DataFrame, unique: bool = False) -> DataFrame:
         F.coalesce(published, modified).alias("published"),
         modified.alias("modified"),
         F.col("text").alias("document"),
+        (F.col("valid") & F.col("text").isNotNull()).alias("valid"),
     )
-    bad = ~F.col("valid") | F.col("text").isNull()
+    rows = written(rows, "patch-documents")
+    stop_on_rows(rows.filter("not valid"), "an added advisory has no patch or an invalid document")
     if unique:
-        keys = [F.col("review_class"), F.try_variant_get(doc, "$.id", "string")]
-        problems = batch_problems(checked, keys, bad)
-        return fail_when(rows, problems > 0, "an added advisory has no patch, an invalid document, or an id twice in its class")
-    flagged = rows_where(checked.withColumn("_bad", bad), "_bad")
-    return fail_when(rows, count_of(flagged) > 0, "an added advisory has no patch or an invalid document")
+        stop_on_rows(repeated_keys(rows, KEY), "two added advisories have the same id in one class")
+    return rows.drop("valid")
 
 
 def documents_from_patches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,24 +123,28 @@ def apply_repo_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return applied.select("review_class", "id", "published", "modified", "origin")
 
 
-def file_contents(compact: DataFrame, files: DataFrame) -> DataFrame:
-    """Envelope rows of edited and renamed files, from the contents fetched for them.
+def valid_contents(files: DataFrame) -> DataFrame:
+    """Envelope rows of fetched advisory files, with ``path`` and ``fetch_no``.
 
     A text counts if it is a valid GitHub advisory with the file's id; of a
     path's texts, the one fetched last wins.
     """
-    edited = compact.filter(F.col("action").isin(CONTENT_ACTIONS)).select(
-        "path", "review_class", F.col("id").alias("file_id")
-    )
-    texts = files.select("path", "fetch_no", "text").join(edited, "path")
-    checked = archive.check_documents(texts, archive.GHSA_SPEC, archive.GHSA_ID_LIMIT)
-    found = archive.envelope(checked, ["path", "review_class", "file_id", "fetch_no"], archive.ghsa_document)
-    latest = keep_last(found.filter(F.col("id") == F.col("file_id")), ["path"], [F.col("fetch_no")])
-    return latest.select("path", "review_class", *archive.ENVELOPE)
+    checked = archive.check_documents(files.select("path", "fetch_no", "text"), archive.GHSA_SPEC, archive.GHSA_ID_LIMIT)
+    found = archive.envelope(checked, ["path", "fetch_no"], archive.ghsa_document)
+    return latest_contents(found.filter(F.col("id") == id_from_path(F.col("path"))))
+
+
+def latest_contents(contents: DataFrame) -> DataFrame:
+    return keep_last(contents, ["path"], [F.col("fetch_no")])
+
 
+def edited_files(compact: DataFrame) -> DataFrame:
+    """Paths and classes of the files whose current contents are needed."""
+    return compact.filter(F.col("action").isin(CONTENT_ACTIONS)).select("path", "review_class")
 
-def changed_documents(compact: DataFrame, files: DataFrame) -> DataFrame:
-    """The documents that the change log brings, by path: added files from patches, others from fetched contents.
+
+def changed_documents(compact: DataFrame, contents: DataFrame) -> DataFrame:
+    """The documents that the change log brings, by path: added files from patches, others from ``valid_contents``.
 
     Written once. Raises when two files bring the same id to one class.
     """
@@ -149,17 +152,20 @@ def changed_documents(compact: DataFrame, files: DataFrame) -> DataFrame:
     patched = added.select(
         "path", *KEY, "published", "modified", archive.ghsa_document(F.col("doc")).alias("data"), F.lit("patch").alias("origin")
     )
-    fetched = file_contents(compact, files).withColumn("origin", F.lit("contents"))
+    fetched = contents.join(edited_files(compact), "path").select("path", "review_class", *archive.ENVELOPE, F.lit("contents").alias("origin"))
     documents = written(patched.unionByName(fetched), "ghsa-documents")
-    repeated = count_of(repeated_keys(documents, KEY))
-    stop_when(documents.sparkSession, repeated > 0, "two changed files bring the same advisory to one class")
+    stop_on_rows(repeated_keys(documents, KEY), "two changed files bring the same advisory to one class")
     return documents
 
 
+def documents_of(compact: DataFrame, files: DataFrame) -> DataFrame:
+    """``changed_documents`` straight from all fetched files; only those of edited paths are parsed."""
+    return changed_documents(compact, valid_contents(files.join(edited_files(compact), "path", "left_semi")))
+
+
 def pending_changes(compact: DataFrame, documents: DataFrame) -> DataFrame:
     """Changes of edited and renamed files that have no valid contents yet."""
-    edited = compact.filter(F.col("action").isin(CONTENT_ACTIONS))
-    return edited.join(documents.select("path"), "path", "left_anti")
+    return compact.filter(F.col("action").isin(CONTENT_ACTIONS)).join(documents.select("path"), "path", "left_anti")
 
 
 def refreshed_classes(table: DataFrame, compact: DataFrame, documents: DataFrame) -> DataFrame:
@@ -194,7 +200,7 @@ def refreshed_classes(table: DataFrame, compact: DataFrame, documents: DataFrame
 def refresh_ghsa_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GitHub archive table after the whole commit log, edited and renamed files with their current contents."""
     compact = written(compacted(_commits(spark, data_dir)), "ghsa-changes")
-    documents = changed_documents(compact, read_table(spark, data_dir, "repo_files"))
+    documents = documents_of(compact, read_table(spark, data_dir, "repo_files"))
     return refreshed_classes(ghsa.load_ghsa_repo(spark, data_dir), compact, documents)
 
 
@@ -248,7 +254,7 @@ def sync_ghsa_repo(spark: SparkSession, data_dir: str, since: str | None = None)
     compact = written(compacted(recent.filter(changes.commit_time(recent).isNotNull())), "ghsa-changes")
     if needs_reload(recent, compact):
         return full
-    return refreshed_classes(loaded, compact, changed_documents(compact, read_table(spark, data_dir, "repo_files")))
+    return refreshed_classes(loaded, compact, documents_of(compact, read_table(spark, data_dir, "repo_files")))
 
 
 _COMMIT_TIME_SQL = (

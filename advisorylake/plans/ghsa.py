@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorylake.operators.checks import batch_problems, stop_when
+from advisorylake.operators.checks import documents_once, stop_on_rows
 from advisorylake.operators.dedupe import keep_last
+from advisorylake.operators.merge import upsert
 from advisorylake.session import prepare, read_table, written
+from advisorylake.sinks.tables import TableStore
 from advisorylake.sources import archive, ghsa_api
 
 DEFAULT_API_MARK = "2026-06-15T13:45:00Z"
@@ -48,7 +50,7 @@ def checked_batch(members: DataFrame) -> DataFrame:
     """Every routed member as an envelope row with its path, class, validity and reasons.
 
     Members are parsed and checked once and written. Raises when a document's
-    id is longer than 19 characters, or when a class holds a valid id twice.
+    id is longer than 19 characters.
     """
     too_long = F.char_length(archive.id_text(F.col("doc"))) > archive.GHSA_ID_LIMIT
     checked = archive.validate_ghsa(members).select(
@@ -57,21 +59,22 @@ def checked_batch(members: DataFrame) -> DataFrame:
         *archive.envelope_columns(archive.ghsa_document),
         "valid",
         "errors",
+        archive.text_digest(),
         F.coalesce(too_long, F.lit(False)).alias("too_long"),
     )
     batch = written(checked, "ghsa-batch")
-    problems = batch_problems(batch.filter("valid or too_long"), [F.col("review_class"), F.col("id")], F.col("too_long"))
-    stop_when(
-        batch.sparkSession,
-        problems > 0,
-        "GitHub archive load aborted: an id over 19 characters or an id repeated in a class",
-    )
+    stop_on_rows(batch.filter("too_long"), "GitHub archive load aborted: an id over 19 characters")
     return batch
 
 
 def valid_rows(batch: DataFrame) -> DataFrame:
-    """The stored rows of a checked batch; invalid members are skipped."""
-    return batch.filter("valid").select("review_class", *archive.ENVELOPE)
+    """The stored rows of a checked batch, each document once; invalid members are skipped.
+
+    Raises when different documents of one class share an id.
+    """
+    message = "GitHub archive load aborted: different documents of one class share an id"
+    once = documents_once(batch.filter("valid"), ["review_class", "id"], "digest", message)
+    return once.select("review_class", *archive.ENVELOPE)
 
 
 def load_ghsa_repo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +86,14 @@ def _checked_pages(spark, data_dir) -> DataFrame:
     return ghsa_api.check_pages(_pages(spark, data_dir))
 
 
+def api_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per advisory of every accepted REST page, with the parsed ``item``."""
+    return ghsa_api.advisories(_checked_pages(spark, data_dir))
+
+
 def read_ghsa_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per advisory of every accepted REST page."""
-    return ghsa_api.advisories(_checked_pages(spark, data_dir)).drop("item")
+    return api_advisories(spark, data_dir).drop("item")
 
 
 def ghsa_api_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +116,26 @@ def latest_api_rows(rows: DataFrame) -> DataFrame:
     return latest.select("review_class", "id", "published", "modified", "data")
 
 
+def live_table(review_class: str) -> str:
+    """The stored table of one class's REST advisories, which backfills replace and syncs update."""
+    return f"ghsa_api_{review_class}"
+
+
+def overwrite_advisories(store: TableStore, review_class: str, rows: DataFrame) -> None:
+    """Write the class's stored table with the advisories ``rows`` (``ghsa_api.advisories``) in place of their ids' rows.
+
+    The last copy in page order counts, whatever its dates. ``written_by`` tells
+    such rows from those of a backfill.
+    """
+    batch = latest_api_rows(rows).withColumn("written_by", F.lit("sync"))
+    stored = store.read(live_table(review_class))
+    table = batch if stored is None else upsert(stored, batch, keys=["review_class", "id"], checked=True)
+    store.write(live_table(review_class), table)
+
+
 def sync_ghsa_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """One REST table per class after applying every accepted page in order."""
-    return latest_api_rows(ghsa_api.advisories(_checked_pages(spark, data_dir)))
+    return latest_api_rows(api_advisories(spark, data_dir))
 
 
 def ghsa_modified_since_day(

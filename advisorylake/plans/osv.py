@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from advisorylake.functions.text import without_trailing_slash
 from advisorylake.functions.times import rfc3339_utc_sql
 from advisorylake.operators import freshness, merge
-from advisorylake.operators.checks import batch_problems, count_of, fail_when, stop_when
+from advisorylake.operators.checks import documents_once, stop_on_rows
 from advisorylake.operators.dedupe import keep_first, keep_last
 from advisorylake.session import new_work_dir, prepare, read_table, written
 from advisorylake.sinks.envelope_csv import read_envelope_csv, write_envelope_csv
@@ -47,15 +47,16 @@ def read_osv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def osv_batch(members: DataFrame) -> DataFrame:
-    """The archive as envelope rows; raises on any invalid member or repeated id.
+    """The archive as envelope rows; raises on any invalid member, or on an id that different documents share.
 
-    Members are parsed and checked once, and the batch is tested as written,
-    before any of its rows are used.
+    Members with the same text are one document. Members are parsed and checked
+    once, and the batch is tested as written, before any of its rows are used.
     """
-    batch = written(archive.validate_osv(members).select("valid", *archive.envelope_columns()), "osv-batch")
-    problems = batch_problems(batch, [F.col("id")], ~F.col("valid"))
-    stop_when(batch.sparkSession, problems > 0, "OSV archive load aborted: an invalid member or a repeated id")
-    return batch.select(*archive.ENVELOPE)
+    checked = archive.validate_osv(members).select("valid", archive.text_digest(), *archive.envelope_columns())
+    batch = written(checked, "osv-batch")
+    stop_on_rows(batch.filter("not valid"), "OSV archive load aborted: an invalid member")
+    once = documents_once(batch, ["id"], "digest", "OSV archive load aborted: different documents share an id")
+    return once.select(*archive.ENVELOPE)
 
 
 def load_osv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +153,16 @@ def extract_json_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.extract_json_links(read_table(spark, data_dir, "advisory_pages"))
 
 
+def loaded_store(store: DataFrame) -> DataFrame:
+    """``store``, which a refresh needs; raises when it holds nothing yet."""
+    if store.isEmpty():
+        raise ValueError("OSV refresh needs a full load first: the store is empty")
+    return store
+
+
 def refresh_plan(manifest: DataFrame, store: DataFrame, links: DataFrame) -> DataFrame:
     """Missing and stale manifest ids with their page's JSON link; fails when the store is empty."""
-    classified = freshness.classify(manifest, store)
+    classified = freshness.classify(manifest, loaded_store(store))
     todo = classified.filter(F.col("status") != freshness.CURRENT).select(
         "id",
         "loc",
@@ -165,10 +173,9 @@ def refresh_plan(manifest: DataFrame, store: DataFrame, links: DataFrame) -> Dat
         ["page_key"],
         [F.col("url")],
     )
-    located = todo.join(by_url, without_trailing_slash(todo["loc"]) == by_url["page_key"], "left").select(
+    return todo.join(by_url, without_trailing_slash(todo["loc"]) == by_url["page_key"], "left").select(
         "id", "loc", "status", F.when(~F.col("error"), F.col("json_url")).alias("json_url")
     )
-    return fail_when(located, count_of(store.limit(1)) == 0, "OSV refresh needs a full load first: the store is empty")
 
 
 def sync_osv(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
@@ -178,20 +185,39 @@ def sync_osv(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> Da
     )
 
 
-def planned_documents(planned: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Envelope rows of the planned advisories (id, loc) from what was fetched for their pages.
+def due(manifest: DataFrame, store: DataFrame) -> DataFrame:
+    """``id`` and ``loc`` of the manifest's advisories that are missing from the store or newer than it."""
+    return freshness.classify(manifest, store).filter(F.col("status") != freshness.CURRENT).select("id", "loc")
+
+
+def fetched_documents(fetches: DataFrame) -> DataFrame:
+    """Envelope rows of the valid OSV documents among fetched bodies, with ``page`` and ``fetch_no``.
 
-    A fetch counts if its body is a valid OSV document with the planned id; the
-    one fetched last wins.
+    ``page`` is the address asked for. Of the documents with one id from one page, the one fetched last counts.
     """
-    pages_asked = planned.select(F.col("id").alias("planned_id"), without_trailing_slash(F.col("loc")).alias("page"))
-    members = fetches.withColumn("page", without_trailing_slash(F.col("url"))).join(pages_asked, "page").select(
-        F.concat("planned_id", F.lit(".json")).alias("path"), F.col("body").alias("text"), "planned_id", "fetch_no"
-    )
-    rows = archive.envelope(archive.validate_osv(members), keep=["planned_id", "fetch_no"])
-    return keep_last(rows.filter(F.col("id") == F.col("planned_id")), ["id"], [F.col("fetch_no")]).select(
-        "id", "published", "modified", "data"
-    )
+    bodies = fetches.select(without_trailing_slash(F.col("url")).alias("page"), "fetch_no", F.col("body").alias("text"))
+    checked = archive.check_documents(bodies, archive.OSV_SPEC, archive.OSV_ID_LIMIT)
+    return latest_fetched(archive.envelope(checked, keep=["page", "fetch_no"]))
+
+
+def latest_fetched(documents: DataFrame) -> DataFrame:
+    return keep_last(documents, ["page", "id"], [F.col("fetch_no")])
+
+
+def with_page(planned: DataFrame) -> DataFrame:
+    """Planned advisories (id, loc) with the ``page`` that fetches for them name."""
+    return planned.select("id", without_trailing_slash(F.col("loc")).alias("page"))
+
+
+def planned_documents(planned: DataFrame, documents: DataFrame) -> DataFrame:
+    """Envelope rows of the planned advisories: the document with their id from their page (``fetched_documents``)."""
+    return documents.join(with_page(planned), ["page", "id"], "left_semi").select(*archive.ENVELOPE)
+
+
+def asked_documents(planned: DataFrame, fetches: DataFrame) -> DataFrame:
+    """``planned_documents`` straight from all fetches; only those for planned pages are parsed."""
+    asked = fetches.join(with_page(planned), without_trailing_slash(F.col("url")) == F.col("page"), "left_semi")
+    return planned_documents(planned, fetched_documents(asked))
 
 
 def refreshed_store(store: DataFrame, planned: DataFrame, documents: DataFrame) -> DataFrame:
@@ -205,12 +231,10 @@ def refreshed_store(store: DataFrame, planned: DataFrame, documents: DataFrame)
 
 def refresh_osv(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
     """The stored table after a refresh since the mark; a failed fetch keeps the stored row."""
-    store = _store(spark, data_dir)
-    planned = freshness.classify(manifest_at(spark, data_dir, mark), store).filter(F.col("status") != freshness.CURRENT)
-    planned = written(planned.select("id", "loc"), "osv-plan")
-    documents = written(planned_documents(planned, read_table(spark, data_dir, "osv_fetches")), "osv-documents")
-    refreshed = refreshed_store(store, planned, documents)
-    return fail_when(refreshed, count_of(store.limit(1)) == 0, "OSV refresh needs a full load first: the store is empty")
+    store = loaded_store(_store(spark, data_dir))
+    planned = written(due(manifest_at(spark, data_dir, mark), store), "osv-plan")
+    documents = written(asked_documents(planned, read_table(spark, data_dir, "osv_fetches")), "osv-documents")
+    return refreshed_store(store, planned, documents)
 
 
 def delete_stale_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,6 +242,7 @@ def delete_stale_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     stale = sync_osv(spark, data_dir).filter(F.col("status") == "stale").select("id")
     return merge.delete_by_key(_store(spark, data_dir).select("id", "published", "modified"), stale)
 
+
 def _clean_loc_sql(text: str) -> str:
     out = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
     for entity, char in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")]:

@@ -139,6 +139,11 @@ def id_text(doc: Column) -> Column:
     return F.when(F.schema_of_variant(got) == "STRING", F.try_variant_get(got, "$", "string"))
 
 
+def text_digest() -> Column:
+    """``digest``: equal for members with the same text only."""
+    return F.sha2("text", 256).alias("digest")
+
+
 def check_documents(members: DataFrame, spec: Obj, id_limit: int) -> DataFrame:
     """Add ``doc`` (VARIANT), ``errors`` and ``valid`` to members with a ``text`` column.
 

@@ -1,7 +1,7 @@
 """NVD CVE API pages: split into elements, check each, quarantine the bad ones.
 
-A page body is cut into the texts of its ``vulnerabilities`` entries, and each
-entry is parsed on its own, so a bad one never loses the rest of its page.
+A page body is cut into its ``vulnerabilities`` entries, and each entry is
+checked on its own, so a bad one never loses the rest of its page.
 Unknown keys are ignored, as the NVD record type does; every declared field
 must carry its JSON type.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advisorylake.functions.jsonrules import Arr, Bool, Num, Obj, Str, dflt, req, value_errors
+from advisorylake.functions.text import json_items
 from advisorylake.operators.checks import rows_where
 from advisorylake.schemas import NVD_CVE
 
@@ -121,8 +122,8 @@ def _text(v, path: str):
 
 
 def _entries(body):
-    """The texts of a page's entries; null if the body is not a JSON object with a list of them."""
-    return F.from_json(body, "vulnerabilities array<string>")["vulnerabilities"]
+    """A page's entries (see ``json_items``); null if the body is not a JSON object with a list of them."""
+    return json_items(F.col(body), "vulnerabilities")
 
 
 def unread_pages(pages: DataFrame) -> DataFrame:
@@ -140,13 +141,13 @@ def nvd_elements(pages: DataFrame) -> DataFrame:
     does not parse alone, such as one with a repeated key, is invalid. Pages whose
     body is not JSON give no rows; ``unread_pages`` reports them.
     """
-    entry = F.try_parse_json("text")
-    with_cve = pages.select("page_no", F.posexplode(_entries("body")).alias("pos", "text")).select(
+    entry, text = F.col("entry.value"), F.col("entry.text")
+    with_cve = pages.select("page_no", F.posexplode(_entries("body")).alias("pos", "entry")).select(
         "page_no",
         F.col("pos").cast("int").alias("pos"),
         F.try_variant_get(entry, "$.cve", "variant").alias("cve"),
-        F.when(entry.isNull(), F.from_json("text", "cve struct<id: string, lastModified: string>")["cve"]).alias("seen"),
-        (entry.isNull() & F.col("text").isNotNull()).alias("unread"),
+        F.when(entry.isNull(), F.from_json(text, "cve struct<id: string, lastModified: string>")["cve"]).alias("seen"),
+        (entry.isNull() & text.isNotNull()).alias("unread"),
     )
     cve = F.col("cve")
     errors = F.when(F.col("unread"), F.array(F.lit("element: not parseable JSON"))).when(cve.isNull() | F.is_variant_null(cve), F.array(F.lit("cve: missing"))).otherwise(

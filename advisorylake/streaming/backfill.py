@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorylake.plans.ghsa import latest_api_rows
+from advisorylake.plans.ghsa import latest_api_rows, live_table
 from advisorylake.session import written
 from advisorylake.sinks.tables import TableStore
 from advisorylake.sources import ghsa_api
@@ -28,11 +28,6 @@ PUBLISHED = "ghsa_api_published"
 PAGE_SCHEMA = "page_no bigint, review_type string, fetched_at timestamp, body string"
 
 
-def live_table(review_class: str) -> str:
-    """The stored table of one class, which the regular sync updates."""
-    return f"ghsa_api_{review_class}"
-
-
 def open_backfill(store: TableStore) -> int:
     """The number of the backfill that is under way, or of the next one."""
     number = 0
@@ -42,11 +37,14 @@ def open_backfill(store: TableStore) -> int:
 
 
 def stage_pages(
-    spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int | None = 2
+    spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int | None = 2,
+    until: str | None = None,
 ):
-    """Stage every landed page file into the open backfill's folder; returns the finished query."""
+    """Stage every landed page, or those fetched before ``until``, into the open backfill's folder; returns the finished query."""
     number = open_backfill(store)
     stream = read_stream(spark, source, PAGE_SCHEMA, files_per_batch)
+    if until is not None:
+        stream = stream.where(F.col("fetched_at") < F.to_timestamp(F.lit(until)))
     query = (
         stream.writeStream.format("parquet")
         .option("path", store.table_dir(f"{STAGING}/{number}"))
@@ -65,13 +63,18 @@ def staged_table(spark: SparkSession, store: TableStore) -> DataFrame:
 
 
 def run_backfill(
-    spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int | None = 2
+    spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int | None = 2,
+    until: str | None = None,
 ) -> DataFrame:
-    """Stage all landed pages (resuming a stopped run), publish both classes, and return them."""
+    """Stage all landed pages (resuming a stopped run), publish both classes, and return them.
+
+    The regular sync takes over the published tables. Where its pages land in the
+    same place, ``until`` names the time from which pages are its own.
+    """
     number = open_backfill(store)
     resumed = store.folder_exists(f"{STAGING}/{number}")
-    stage_pages(spark, source, store, checkpoint, files_per_batch)
-    rows = written(staged_table(spark, store), "backfill")
+    stage_pages(spark, source, store, checkpoint, files_per_batch, until)
+    rows = written(staged_table(spark, store).withColumn("written_by", F.lit("backfill")), "backfill")
     paths = [store.write(live_table(c), rows.filter(F.col("review_class") == c)) for c in REVIEW_CLASSES]
     store.mark(PUBLISHED, str(number))
     if not resumed:

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 
 def rows(df, *cols):
@@ -39,3 +43,20 @@ def nvd_page_rows(pages: list[list[dict]]) -> list[tuple]:
 
 
 NVD_PAGE_SCHEMA = "page_no bigint, fetched_at timestamp, start_index bigint, body string"
+
+
+def land_parts(table_path, landing, parts, order):
+    """Split a landed table into files and land those named by ``order`` into ``landing``."""
+    table = pq.read_table(table_path)
+    n = table.num_rows
+    os.makedirs(landing, exist_ok=True)
+    for i in order:
+        lo, hi = i * n // parts, (i + 1) * n // parts
+        pq.write_table(table.slice(lo, hi - lo), os.path.join(landing, f"part-{i:03d}.parquet"))
+
+
+def same_rows(a, b):
+    def norm(df):
+        return df.select(*[F.to_json(F.struct(c)).alias(c) for c in df.columns])
+    x, y = norm(a), norm(b)
+    return x.count() == y.count() and x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0

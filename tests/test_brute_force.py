@@ -228,7 +228,7 @@ def _severity(v):
 
 
 def _event(v):
-    return isinstance(v, dict) and len(set(v) & _EVENT_KEYS) == 1 and _is_str(v[next(iter(set(v) & _EVENT_KEYS))])
+    return isinstance(v, dict) and len(v) == 1 and set(v) <= _EVENT_KEYS and _is_str(next(iter(v.values())))
 
 
 def _range(v):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from advisorylake.operators import changes
-from advisorylake.plans.changes import apply_compacted
+from advisorylake.plans.changes import apply_compacted, patch_documents
 from helpers import rows
 
 COMMITS = (
@@ -107,3 +107,12 @@ def test_apply_changes_survives_delete_then_add(spark):
     applied = apply_compacted(stored, compact)
     assert rows(applied, "id", "origin") == [("GHSA-a", "patch")]
     assert applied.filter(F.col("data") == doc).count() == 1
+
+
+def test_an_invalid_patch_stops_the_job_before_any_row_is_used(spark):
+    compact = spark.createDataFrame(
+        [("advisories/unreviewed/x/GHSA-x.json", "unreviewed", "GHSA-x", "add", "+{}")],
+        "path string, review_class string, id string, action string, patch string",
+    )
+    with pytest.raises(ValueError, match="no patch or an invalid document"):
+        patch_documents(compact)

@@ -50,10 +50,10 @@ def test_an_outstanding_document_is_taken_when_it_comes(spark):
     store = spark.createDataFrame([("B", DAY, DAY, "old"), ("C", DAY, DAY, "old")], "id string, published timestamp, modified timestamp, data string")
     fetches = [(1, "https://x.test.invalid/A", document("A")), (2, "https://x.test.invalid/B/", "Not Found"), (3, "https://x.test.invalid/B", document("C"))]
     schema = "fetch_no long, url string, body string"
-    first = osv.refreshed_store(store, planned, osv.planned_documents(planned, spark.createDataFrame(fetches, schema)))
+    first = osv.refreshed_store(store, planned, osv.asked_documents(planned, spark.createDataFrame(fetches, schema)))
     assert {r.id: r.origin for r in first.collect()} == {"A": "fetched", "B": "outstanding", "C": "stored"}
     fetches.append((4, "https://x.test.invalid/B", document("B")))
-    second = osv.refreshed_store(store, planned, osv.planned_documents(planned, spark.createDataFrame(fetches, schema)))
+    second = osv.refreshed_store(store, planned, osv.asked_documents(planned, spark.createDataFrame(fetches, schema)))
     assert {r.id: r.origin for r in second.collect()} == {"A": "fetched", "B": "fetched", "C": "stored"}
 
 

@@ -44,6 +44,6 @@ def test_presence_modes_and_unknown_keys(spark):
 
 def test_lists_and_one_key_objects(spark):
     spec = J.Obj({"xs": J.opt(J.Arr(J.OneKey(("a", "b"))))})
-    values = [{"xs": [{"a": "1"}, {"b": "2", "other": 3}]}, {"xs": [{"a": "1", "b": "2"}]}, {"xs": [{}]},
+    values = [{"xs": [{"a": "1"}, {"b": "2"}]}, {"xs": [{"b": "2", "other": 3}]}, {"xs": [{"a": "1", "b": "2"}]}, {"xs": [{}]},
               {"xs": [None]}, {"xs": {"a": "1"}}, {"xs": [{"a": 1}]}]
-    assert [not e for e in _errors(spark, spec, values)] == [True, False, False, False, False, False]
+    assert [not e for e in _errors(spark, spec, values)] == [True, False, False, False, False, False, False]

@@ -49,9 +49,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source reaches its share of words."""
-    taken = mixing.copies(docs).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("taken_id"), "copies")
-    mixed = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).where("copies > 0")
+    """Leave out or repeat documents so that each source reaches its share of words.
+
+    Documents without an id are told apart by their contents.
+    """
+    named = docs.withColumn("name", F.coalesce("doc_id", F.xxhash64("text", "lang", "source")))
+    copies = mixing.copies(named.select(F.col("name").alias("doc_id"), "text", "source"))
+    taken = copies.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("name"), "copies")
+    mixed = named.join(taken, "name").where("copies > 0")
     return mixed.select(*COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).drop("col")
 
 

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
+import sentencepiece
+
 import corpus_pipeline
+from advisorylake.llm.common import tokenizer_file
+
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def test_languages_reject_only_texts_without_letters(spark, docs):
@@ -22,3 +30,24 @@ def test_near_copies_with_missing_and_repeated_ids(spark):
     assert sorted(kept, key=str) == sorted(
         [(1, rows[0][1]), (3, "alone here"), (4, "y"), (5, "x"), (None, "no id"), (None, "alone here")], key=str
     )
+
+
+def test_mixing_deals_copies_to_each_document_without_an_id(spark):
+    rows = [(None if i % 2 else i, " ".join([f"w{i}"] * (5 + i % 3)), "en", "ab"[i % 4 // 2], 0) for i in range(400)]
+    mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect())
+    nameless = [mixed[r[1]] for r in rows if r[0] is None]
+    assert set(nameless) == {1, 2} and abs(sum(mixed.values()) - 600) < 30
+
+
+@pytest.mark.parametrize("rows", [0, 40])
+def test_the_whole_pipeline_on_small_and_empty_tables(spark, tmp_path, rows):
+    # Made-up documents: a copy, missing values, no letters, and an address to redact.
+    texts = [f"document {i} tells of {' '.join(f'thing{i * 7 + k}' for k in range(12))}" for i in range(rows)]
+    odd = [texts[0], None, "123", "write to ann@mail.test.invalid now please"] if rows else []
+    table = [(i, t, None if i % 5 == 0 else "en", None if i % 7 == 0 else "ab"[i % 2], 0) for i, t in enumerate(texts + odd)]
+    spark.createDataFrame(table, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    trained_on = {pieces.decode(list(r.ids)) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    redacted = {t for t in trained_on if t.startswith("write to")}
+    assert trained_on - redacted <= set(texts) and bool(trained_on) == bool(rows)
+    assert not any("ann@mail" in t for t in redacted)

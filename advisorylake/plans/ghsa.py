@@ -8,6 +8,8 @@ their class and id, the latest page copy winning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +48,8 @@ def read_ghsa_osv(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.typed_ghsa(archive.validate_ghsa(_members(spark, data_dir)))
 
 
-def checked_batch(members: DataFrame) -> DataFrame:
-    """Every routed member as an envelope row with its path, class, validity and reasons.
+def checked_batch(members: DataFrame, columns: Sequence[str] = archive.ENVELOPE) -> DataFrame:
+    """Every routed member as an envelope row, or ``columns`` of it, with its path, class, validity and reasons.
 
     Members are parsed and checked once and written. Raises when a document's
     id is longer than 19 characters.
@@ -62,7 +64,7 @@ def checked_batch(members: DataFrame) -> DataFrame:
         archive.text_digest(),
         F.coalesce(too_long, F.lit(False)).alias("too_long"),
     )
-    batch = written(checked, "ghsa-batch")
+    batch = written(checked.select("path", "review_class", *columns, "valid", "errors", "digest", "too_long"), "ghsa-batch")
     stop_on_rows(batch.filter("too_long"), "GitHub archive load aborted: an id over 19 characters")
     return batch
 
@@ -74,7 +76,7 @@ def valid_rows(batch: DataFrame) -> DataFrame:
     """
     message = "GitHub archive load aborted: different documents of one class share an id"
     once = documents_once(batch.filter("valid"), ["review_class", "id"], "digest", message)
-    return once.select("review_class", *archive.ENVELOPE)
+    return once.select("review_class", *[c for c in archive.ENVELOPE if c in batch.columns])
 
 
 def load_ghsa_repo(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ store and locates each advisory's JSON through its fetched page.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,17 +47,17 @@ def read_osv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.typed_osv(archive.validate_osv(_members(spark, data_dir)))
 
 
-def osv_batch(members: DataFrame) -> DataFrame:
-    """The archive as envelope rows; raises on any invalid member, or on an id that different documents share.
+def osv_batch(members: DataFrame, columns: Sequence[str] = archive.ENVELOPE) -> DataFrame:
+    """The archive as envelope rows, or only some ``columns`` of them with the id; raises on any invalid member, or on an id that different documents share.
 
     Members with the same text are one document. Members are parsed and checked
     once, and the batch is tested as written, before any of its rows are used.
     """
     checked = archive.validate_osv(members).select("valid", archive.text_digest(), *archive.envelope_columns())
-    batch = written(checked, "osv-batch")
+    batch = written(checked.select("valid", "digest", *columns), "osv-batch")
     stop_on_rows(batch.filter("not valid"), "OSV archive load aborted: an invalid member")
     once = documents_once(batch, ["id"], "digest", "OSV archive load aborted: different documents share an id")
-    return once.select(*archive.ENVELOPE)
+    return once.select(*columns)
 
 
 def load_osv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,16 +161,21 @@ def loaded_store(store: DataFrame) -> DataFrame:
     return store
 
 
-def refresh_plan(manifest: DataFrame, store: DataFrame, links: DataFrame) -> DataFrame:
-    """Missing and stale manifest ids with their page's JSON link; fails when the store is empty."""
+def refresh_plan(manifest: DataFrame, store: DataFrame, fetched_pages: DataFrame) -> DataFrame:
+    """Missing and stale manifest ids with their page's JSON link; fails when the store is empty.
+
+    Only the pages of planned advisories are parsed.
+    """
     classified = freshness.classify(manifest, loaded_store(store))
     todo = classified.filter(F.col("status") != freshness.CURRENT).select(
         "id",
         "loc",
         F.when(F.col("status") == freshness.MISSING, F.lit("missing")).otherwise(F.lit("stale")).alias("status"),
     )
+    page_key = without_trailing_slash(F.col("url"))
+    asked = fetched_pages.join(todo.select(without_trailing_slash(F.col("loc")).alias("asked")), page_key == F.col("asked"), "left_semi")
     by_url = keep_first(
-        links.select(without_trailing_slash(F.col("url")).alias("page_key"), "url", "json_url", "error"),
+        pages.extract_json_links(asked).select(page_key.alias("page_key"), "url", "json_url", "error"),
         ["page_key"],
         [F.col("url")],
     )
@@ -181,7 +187,7 @@ def refresh_plan(manifest: DataFrame, store: DataFrame, links: DataFrame) -> Dat
 def sync_osv(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
     """The refresh plan since the mark: ids to fetch, why, and where their JSON lies."""
     return refresh_plan(
-        manifest_at(spark, data_dir, mark), _store(spark, data_dir), extract_json_links(spark, data_dir)
+        manifest_at(spark, data_dir, mark), _store(spark, data_dir), read_table(spark, data_dir, "advisory_pages")
     )
 
 

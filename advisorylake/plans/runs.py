@@ -17,12 +17,16 @@ def sync_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact row counts of the stored tables after the loads."""
+    """Exact row counts of the stored tables after the loads.
+
+    The archives are checked as for a load, but only their ids are written.
+    """
 
     def one(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
 
-    gh = ghsa.load_ghsa_repo(spark, data_dir)
+    prepare(spark)
+    gh = ghsa.valid_rows(ghsa.checked_batch(read_table(spark, data_dir, "ghsa_members"), ["id"]))
     by_class = gh.agg(
         F.count_if(F.col("review_class") == "github-reviewed").alias("r"),
         F.count_if(F.col("review_class") == "unreviewed").alias("u"),
@@ -36,11 +40,12 @@ def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         one("cves", nvd.loaded_cves(spark, data_dir))
-        .unionByName(one("osv", osv.load_osv(spark, data_dir)))
+        .unionByName(one("osv", osv.osv_batch(read_table(spark, data_dir, "osv_members"), ["id"])))
         .unionByName(by_class)
         .unionByName(one("exploits", exploits.sync_exploits(spark, data_dir)))
     )
 
+
 # DuckDB SQL (tables as views) stating the result of sync_progress.
 SYNC_PROGRESS_SQL = """
 SELECT lower(regexp_replace(feed, '^\\s+|\\s+$', '', 'g')) AS feed,

@@ -83,8 +83,8 @@ def test_refresh_plan_on_landed_tables(spark, small_dir):
 def test_refreshes_need_a_store_whatever_is_read_of_them(spark, small_dir):
     store = spark.read.parquet(f"{small_dir}/advisory_store.parquet").limit(0)
     manifest = spark.createDataFrame([("A", "loc", _utc(2026, 7, 1))], "id string, loc string, lastmod timestamp")
-    links = spark.createDataFrame([], "url string, json_url string, error boolean")
+    fetched = spark.createDataFrame([], "url string, html string")
     with pytest.raises(ValueError, match="full load first"):
-        osv.refresh_plan(manifest, store, links)
+        osv.refresh_plan(manifest, store, fetched)
     with pytest.raises(ValueError, match="full load first"):
         osv.loaded_store(store)

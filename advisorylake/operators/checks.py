@@ -1,29 +1,17 @@
 """Whole-batch conditions that must fail a job instead of emitting rows.
 
 A load that must abort when any member is invalid, or when a key repeats,
-cannot decide row by row. ``stop_when`` and ``stop_on_rows`` test the condition
-where the job is put together, before any of its rows can be used, so no later
-filter removes the failure. The batch that they test should be written already,
-or it is computed once more for its rows.
+cannot decide row by row. Its condition is tested where the job is put together,
+before any of its rows can be used, so no later filter removes the failure. The
+batch should be written by then, or it is computed once more for its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_of(df: DataFrame) -> Column:
-    """The row count of ``df`` as a scalar column (evaluated once per query)."""
-    return df.agg(F.count(F.lit(1))).scalar()
-
-
-def stop_when(spark: SparkSession, condition: Column, message: str) -> None:
-    """Raise ``message`` now if the scalar ``condition`` holds."""
-    if spark.range(1).select(condition).first()[0]:
-        raise ValueError(message)
-
-
 def stop_on_rows(offenders: DataFrame, message: str) -> None:
     """Raise ``message`` now if ``offenders`` has any row."""
     if not offenders.isEmpty():

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from advisorylake.functions.times import parse_rfc3339
 from advisorylake.operators.checks import documents_once, stop_on_rows
-from advisorylake.operators.dedupe import keep_last
+from advisorylake.operators.dedupe import keep_first, keep_last
 from advisorylake.operators.merge import upsert
 from advisorylake.session import prepare, read_table, written
 from advisorylake.sinks.tables import TableStore
@@ -48,23 +49,28 @@ def read_ghsa_osv(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.typed_ghsa(archive.validate_ghsa(_members(spark, data_dir)))
 
 
-def checked_batch(members: DataFrame, columns: Sequence[str] = archive.ENVELOPE) -> DataFrame:
+_CHECKS = ("path", "review_class", "valid", "errors", "digest", "too_long")
+
+
+def checked_batch(members: DataFrame, columns: Sequence[str] = archive.ENVELOPE, fields: Sequence[Column] = ()) -> DataFrame:
     """Every routed member as an envelope row, or ``columns`` of it, with its path, class, validity and reasons.
 
-    Members are parsed and checked once and written. Raises when a document's
-    id is longer than 19 characters.
+    ``fields`` are further columns taken from the parsed ``doc``. Members are
+    parsed and checked once and written. Raises when a document's id is longer
+    than 19 characters.
     """
     too_long = F.char_length(archive.id_text(F.col("doc"))) > archive.GHSA_ID_LIMIT
     checked = archive.validate_ghsa(members).select(
+        *archive.envelope_columns(archive.ghsa_document),
+        *fields,
         "path",
         "review_class",
-        *archive.envelope_columns(archive.ghsa_document),
         "valid",
         "errors",
         archive.text_digest(),
         F.coalesce(too_long, F.lit(False)).alias("too_long"),
     )
-    batch = written(checked.select("path", "review_class", *columns, "valid", "errors", "digest", "too_long"), "ghsa-batch")
+    batch = written(checked.drop(*set(archive.ENVELOPE).difference(columns)), "ghsa-batch")
     stop_on_rows(batch.filter("too_long"), "GitHub archive load aborted: an id over 19 characters")
     return batch
 
@@ -76,7 +82,7 @@ def valid_rows(batch: DataFrame) -> DataFrame:
     """
     message = "GitHub archive load aborted: different documents of one class share an id"
     once = documents_once(batch.filter("valid"), ["review_class", "id"], "digest", message)
-    return once.select("review_class", *[c for c in archive.ENVELOPE if c in batch.columns])
+    return once.select("review_class", *[c for c in batch.columns if c not in _CHECKS])
 
 
 def load_ghsa_repo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +157,48 @@ def ghsa_modified_since_day(
     rows = ghsa_api.advisories(ghsa_api.check_pages(pages))
     return rows.filter(F.col("updated_at") >= day).select("page_no", "pos", "ghsa_id", "updated_at")
 
+
+def _severity(name: Column) -> Column:
+    """The feeds' severity names as one scale: the archive says MODERATE where REST says medium."""
+    lower = F.lower(name)
+    return F.coalesce(F.when(lower == "moderate", "medium").otherwise(lower), F.lit("unknown"))
+
+
+def compare_ghsa_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advisories that only the archive or only the REST feed has, or whose dates or severity differ.
+
+    An id in both classes of the archive counts as reviewed; of several REST
+    copies the last in page order counts.
+    """
+    doc, item = F.col("doc"), F.col("item")
+    in_archive = valid_rows(checked_batch(_members(spark, data_dir), ("id", "published", "modified"), [
+        parse_rfc3339(F.try_variant_get(doc, "$.withdrawn", "string")).alias("withdrawn"),
+        _severity(F.try_variant_get(doc, "$.database_specific.severity", "string")).alias("severity"),
+    ]))
+    reported = api_advisories(spark, data_dir).select(
+        F.col("ghsa_id").alias("id"),
+        F.col("published_at").alias("published"),
+        F.col("updated_at").alias("modified"),
+        parse_rfc3339(F.try_variant_get(item, "$.withdrawn_at", "string")).alias("withdrawn"),
+        _severity(F.col("severity")).alias("severity"),
+        "page_no",
+        "pos",
+    )
+    a = keep_first(in_archive, ["id"], [F.col("review_class") != "github-reviewed"]).alias("a")
+    b = keep_last(reported, ["id"], [F.col("page_no"), F.col("pos")]).alias("b")
+    found_in = F.when(F.col("b.id").isNull(), "archive").when(F.col("a.id").isNull(), "api").otherwise("both")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), c) for c in ("published", "modified", "withdrawn", "severity")
+    ]))
+    return a.join(b, F.col("a.id") == F.col("b.id"), "full_outer").select(
+        F.coalesce("a.id", "b.id").alias("id"),
+        found_in.alias("found_in"),
+        F.when(found_in == "both", differing).otherwise(F.array().cast("array<string>")).alias("differences"),
+        F.col("a.modified").alias("archive_modified"),
+        F.col("b.modified").alias("api_modified"),
+    ).filter((F.col("found_in") != "both") | (F.size("differences") > 0))
+
+
 # DuckDB SQL (tables as views) stating the result of route_by_review.
 ROUTE_BY_REVIEW_SQL = """
 SELECT path,

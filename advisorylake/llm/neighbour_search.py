@@ -4,8 +4,11 @@ A bounded sample of vectors gives a graph of near neighbours. The graph is cut
 into partitions of equal size that keep neighbours together, and a small
 classifier learns which partition a vector belongs to. It places every vector
 in the index and sends each query to its most probable partitions, where
-candidates are compared exactly. How many partitions a query visits is set by
-the recall measured on sample queries.
+candidates are compared exactly.
+
+The number of partitions grows with the table. How many of them a query visits
+is set by a trial: the true neighbours of a few hundred queries in the whole
+table show how far down a query's list of partitions its neighbours lie.
 """
 
 from __future__ import annotations
@@ -14,32 +17,39 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advisorylake.llm.common import map_batches, read, staged
 from advisorylake.llm.vectors import BLOCK, QUERIES, best, matrix, pair_matrices, renewed, usable
 from advisorylake.session import ship_package
 
-#: Vectors in the sample that the partitions and the classifier are learned from.
-SAMPLE = 4096
-PARTITIONS = 16
+#: A partition holds about this many vectors, until the table needs more than MOST_PARTITIONS.
+PARTITION_ROWS = 512
+MOST_PARTITIONS = 256
+#: Vectors per partition in the sample that the partitions and the classifier are learned from.
+SAMPLE_ROWS = 64
 GRAPH_NEIGHBOURS = 16
-RECALL = 0.97
+#: Queries in the trial, and the share of their true neighbours that the visited partitions must hold.
+TRIAL = 256
+RECALL = 0.95
 
 
 @dataclass(frozen=True)
 class Router:
-    """A linear classifier of partitions and the number of partitions that a query visits."""
+    """A linear classifier of partitions."""
 
     weights: np.ndarray
-    visits: int
 
-    def partitions(self, vectors: np.ndarray, n: int) -> np.ndarray:
-        """The ``n`` most probable partitions of each vector, best first."""
+    @property
+    def parts(self) -> int:
+        return self.weights.shape[1]
+
+    def partitions(self, vectors: np.ndarray) -> np.ndarray:
+        """The partitions of each vector, the most probable first."""
         vectors = vectors[:, : len(self.weights) - 1]
         vectors = np.pad(vectors, ((0, 0), (0, len(self.weights) - 1 - vectors.shape[1])))
-        return np.argsort(-(features(vectors) @ self.weights), axis=1, kind="stable")[:, :n]
+        return np.argsort(-(features(vectors) @ self.weights), axis=1, kind="stable")
 
 
 def features(vectors: np.ndarray) -> np.ndarray:
@@ -106,86 +116,125 @@ def learn_classifier(vectors: np.ndarray, label: np.ndarray, parts: int, steps:
     return weights
 
 
-def learn_router(vectors: np.ndarray, k: int, recall: float = RECALL) -> Router:
-    """Partitions, classifier and visits from a sample.
-
-    Each sample vector's nearest others are known exactly, so the share of them
-    found in the first n partitions is measured, and the smallest n that reaches
-    ``recall`` is taken.
-    """
-    parts = PARTITIONS
+def learn_router(vectors: np.ndarray, parts: int) -> Router:
+    """Up to ``parts`` partitions, a power of two, and their classifier from a sample; small samples give fewer."""
     while parts > 1 and len(vectors) < 32 * parts:
         parts //= 2
     if parts == 1:
-        return Router(np.zeros((vectors.shape[1] + 1, 1)), 1)
-    label = balanced_partitions(vectors, neighbour_graph(vectors, GRAPH_NEIGHBOURS), parts)
-    router = Router(learn_classifier(vectors, label, parts), parts)
-    ranked = router.partitions(vectors, parts)
-    near = neighbour_graph(vectors, min(k, len(vectors) - 1))
-    place = np.argsort(ranked, axis=1)[np.arange(len(vectors))[:, None], ranked[near, 0]]
-    found = np.cumsum(np.bincount(place.ravel(), minlength=parts)) / place.size
-    return Router(router.weights, int(np.searchsorted(found, recall)) + 1)
+        return Router(np.zeros((vectors.shape[1] + 1, 1)))
+    return Router(learn_classifier(vectors, balanced_partitions(vectors, neighbour_graph(vectors, GRAPH_NEIGHBOURS), parts), parts))
+
+
+def top_matches(found: pa.Table | pa.RecordBatch, queries: pa.Table, k: int) -> pa.Table:
+    """The ``k`` largest inner products of each query among ``found``: query_id, at (the row of ``found``), vec_id, score."""
+    order = np.argsort(found["vec_id"].to_numpy(), kind="stable")
+    ids, (c, q) = found["vec_id"].to_numpy()[order], pair_matrices(found, queries)
+    rows = [(np.zeros(0),) * 4]
+    for query, scores in zip(queries["vec_id"].to_pylist(), (q @ c.T)[:, order]):
+        keep = best(scores, ids, query, k)
+        rows.append((np.full(len(keep), query), order[keep], ids[keep], scores[keep]))
+    types = (np.int64, np.int64, np.int64, np.float64)
+    return pa.table([pa.array(np.concatenate(x).astype(t)) for x, t in zip(zip(*rows), types)], ["query_id", "at", "vec_id", "score"])
 
 
-def nearest(table: DataFrame, is_query: str, k: int, sample: int = SAMPLE) -> DataFrame:
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of each query with their rank, ties to the smaller vec_id."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def visits_for(index: DataFrame, is_query: str, router: Router, k: int, recall: float) -> int:
+    """How many partitions a query must visit to meet ``recall`` of its true neighbours.
+
+    At most TRIAL queries, the first in the order of a hash, are compared with
+    the whole index.
+    """
+    queries = index.where(is_query).orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIAL).select("vec_id", "v").toArrow()
+    if not queries.num_rows or router.parts == 1:
+        return 1
+
+    def compare(batches):
+        for batch in batches:
+            best_here = top_matches(batch, queries, k)
+            part = batch.column("part").take(best_here["at"].combine_chunks())
+            yield from best_here.drop_columns(["at"]).append_column("part", part).to_batches()
+
+    # At most TRIAL * k rows.
+    near = ranked(map_batches(index, compare, "query_id long, vec_id long, score double, part int"), k).select("query_id", "part").toArrow()
+    if not near.num_rows:
+        return 1
+    place = np.argsort(router.partitions(matrix(queries["v"])), axis=1)
+    row = {query: at for at, query in enumerate(queries["vec_id"].to_pylist())}
+    places = place[[row[q] for q in near["query_id"].to_pylist()], near["part"].to_numpy()]
+    return int(np.searchsorted(np.cumsum(np.bincount(places)) / len(places), recall)) + 1
+
+
+def nearest(table: DataFrame, is_query: str, k: int, recall: float = RECALL) -> DataFrame:
     """The ``k`` largest inner products found for each query: query_id, rank, vec_id, score.
 
     ``table`` has vec_id (unique) and embedding; ``is_query`` is a condition on
     its rows. Vectors that are null, zero or hold null or non-finite components
-    take no part. Scores are exact; a neighbour is missed if its partition isn't
-    visited. At most ``sample`` vectors, the first ones in the order of a hash,
-    are learned from; all are indexed. If the visited partitions hold too few
-    candidates, the query's other partitions are visited too.
-
-    A partition is searched in blocks, so its size doesn't matter.
+    take no part. Scores are exact and ties go to the smaller vec_id; a neighbour
+    is missed if its partition isn't visited. At most SAMPLE_ROWS vectors per
+    partition, the first ones in the order of a hash, are learned from; all are
+    indexed. If the visited partitions hold too few candidates, the query's other
+    partitions are visited too.
+
+    A partition is searched in blocks of candidates and of the queries that
+    visit it, so its size doesn't matter.
     """
     ship_package(table.sparkSession)
     vectors = usable(table).where(F.exists("v", lambda x: x != 0))
-    learned = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()
-    router = learn_router(matrix(learned["v"]), k) if learned.num_rows else Router(np.zeros((1, 1)), 1)
-    parts = router.weights.shape[1]
+    wanted = min(MOST_PARTITIONS, max(16, 2 ** int(np.log2(max(table.count(), 1) / PARTITION_ROWS + 1))))
+    learned = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS * wanted).toArrow()
+    router = learn_router(matrix(learned["v"]), wanted) if learned.num_rows else Router(np.zeros((1, 1)))
 
-    def route(batches):
+    def place(batches):
         for batch in batches:
-            ranked = router.partitions(matrix(batch.column(1)), parts)
-            lists = pa.ListArray.from_arrays(np.arange(len(ranked) + 1, dtype=np.int32) * parts, ranked.ravel().astype(np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["vec_id", "v", "route"])
-
-    index = staged(map_batches(vectors, route, "vec_id long, v array<double>, route array<int>"), "search-index")
-    part = F.col("route")[0].alias("part")
-    # One row per partition, at most PARTITIONS.
-    sizes = {r.part: r.n for r in index.groupBy(part).agg(F.count("*").alias("n")).collect()}
-    blocks = F.create_map(*(F.lit(x) for p in range(parts) for x in (p, -(-sizes.get(p, 0) // BLOCK))))
-    room = F.create_map(*(F.lit(x) for p in range(parts) for x in (p, sizes.get(p, 0))))
-    queries = index.where(is_query)
-    asked = -(-max(queries.count(), 1) // QUERIES)
-    # Visits go on until the partitions hold k candidates besides the query.
-    before = lambda i: F.aggregate(F.slice("route", 1, i), F.lit(0).cast("long"), lambda a, p: a + room[p])
-    visited = F.filter("route", lambda p, i: (i < router.visits) | (before(i) <= k))
-    candidates = index.select(
-        "vec_id", "v", part, F.pmod(F.xxhash64("vec_id"), F.greatest(blocks[F.col("route")[0]], F.lit(1))).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(asked - 1))).alias("asked"),
+            part = pa.array(router.partitions(matrix(batch.column(1)))[:, 0].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.columns, part], ["vec_id", "v", "part"])
+
+    index = staged(map_batches(vectors, place, "vec_id long, v array<double>, part int"), "search-index")
+    visits = visits_for(index, is_query, router, k, recall)
+    # One row per partition, at most MOST_PARTITIONS.
+    sizes = np.zeros(router.parts, np.int64)
+    for r in index.groupBy("part").count().collect():
+        sizes[r["part"]] = r["count"]
+
+    def visit(batches):
+        for batch in batches:
+            route = router.partitions(matrix(batch.column(1)))
+            held = np.cumsum(sizes[route], axis=1) - sizes[route]
+            # Visits go on until the partitions hold k candidates besides the query.
+            go = ((np.arange(router.parts) < visits) | (held <= k)) & (sizes[route] > 0)
+            ends = np.concatenate([[0], np.cumsum(go.sum(1))]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, route[go].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["vec_id", "v", "parts"])
+
+    queries = index.where(is_query).select("vec_id", "v")
+    asking = staged(map_batches(queries, visit, "vec_id long, v array<double>, parts array<int>"), "search-queries")
+    asking = asking.select("vec_id", "v", F.explode("parts").alias("part"))
+    callers = np.zeros(router.parts, np.int64)
+    for r in asking.groupBy("part").count().collect():
+        callers[r["part"]] = r["count"]
+
+    def pieces(rows: np.ndarray, size: int) -> Column:
+        """How many blocks the row's partition is cut into."""
+        return F.get(F.lit([int(-(-n // size)) for n in rows]), F.col("part"))
+
+    blocks, groups = pieces(sizes, BLOCK), pieces(callers, QUERIES)
+    key, spread = ["part", "block", "asked"], F.xxhash64("vec_id")
+    candidates = index.where(groups > 0).select(
+        "vec_id", "v", "part", F.pmod(spread, blocks).alias("block"), F.explode(F.sequence(F.lit(0), F.greatest(groups, F.lit(1)) - 1)).alias("asked")
     )
-    asking = (
-        queries.select("vec_id", "v", F.pmod(F.xxhash64("vec_id"), F.lit(asked)).cast("int").alias("asked"), F.explode(visited).alias("part"))
-        .where(blocks[F.col("part")] > 0)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks[F.col("part")] - 1)))
+    asking = asking.select(
+        "vec_id", "v", "part", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.pmod(spread, groups).alias("asked")
     )
-
-    def compare(found: pa.Table, queries: pa.Table) -> pa.Table:
-        found = found.sort_by("vec_id")
-        ids, (c, q) = found["vec_id"].to_numpy(), pair_matrices(found, queries)
-        rows = []
-        for query, scores in zip(queries["vec_id"].to_pylist(), q @ c.T):
-            keep = best(scores, ids, query, k)
-            rows.append((np.full(len(keep), query), ids[keep], scores[keep]))
-        columns = [np.concatenate(x) for x in zip(*rows)] if rows else [np.zeros(0)] * 3
-        return pa.table([pa.array(x.astype(t)) for x, t in zip(columns, (np.int64, np.int64, np.float64))], ["query_id", "vec_id", "score"])
-
-    key = ["part", "block", "asked"]
-    found = candidates.groupBy(*key).cogroup(renewed(asking).groupBy(*key)).applyInArrow(compare, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    typed = [F.col(c).cast("long").alias(c) for c in key]
+    found = candidates.select("vec_id", "v", *typed).groupBy(*key).cogroup(renewed(asking.select("vec_id", "v", *typed)).groupBy(*key)).applyInArrow(
+        lambda found, queries: top_matches(found, queries, k).drop_columns(["at"]), "query_id long, vec_id long, score double"
+    )
+    return ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def near_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 
+from advisorylake.llm import neighbour_search
 from advisorylake.llm.exact_search import exact_top_k
-from advisorylake.llm.neighbour_search import near_neighbours, nearest
+from advisorylake.llm.neighbour_search import near_neighbours, nearest, visits_for
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -60,3 +62,27 @@ def test_recall_of_the_learned_partitions(spark, data_root):
         found.setdefault(r.query_id, set()).add(r.vec_id)
     assert all(len(found[q]) == 20 for q in expected)
     assert np.mean([len(found[q] & {i for i, _ in rows}) / 20 for q, rows in expected.items()]) >= 0.9
+
+
+def test_clustered_vectors_are_searched_in_few_partitions(spark, monkeypatch):
+    """With clusters to learn, larger tables have more partitions and a query sees a smaller share of the rows."""
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(60, 16))
+    shares = []
+    for n in (4000, 32000):
+        vectors = (centres[rng.integers(60, size=n)] + 0.2 * rng.normal(size=(n, 16))).astype(np.float32)
+        seen = {}
+
+        def watch(index, is_query, router, k, recall, count=visits_for):
+            seen["share"] = count(index, is_query, router, k, recall) / router.parts
+            return round(seen["share"] * router.parts)
+
+        monkeypatch.setattr(neighbour_search, "visits_for", watch)
+        table = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": list(vectors)}))
+        found: dict = {}
+        for r in nearest(table, "vec_id % 100 = 0", 20).collect():
+            found.setdefault(r.query_id, set()).add(r.vec_id)
+        expected = brute(np.arange(n), vectors.astype(np.float64), 100, 20)
+        assert np.mean([len(found[q] & {i for i, _ in rows}) / 20 for q, rows in expected.items()]) >= 0.9
+        shares.append(seen["share"])
+    assert shares[1] <= shares[0] / 2 and shares[1] < 0.1

@@ -125,13 +125,18 @@ def learn_router(vectors: np.ndarray, parts: int) -> Router:
     return Router(learn_classifier(vectors, balanced_partitions(vectors, neighbour_graph(vectors, GRAPH_NEIGHBOURS), parts), parts))
 
 
-def top_matches(found: pa.Table | pa.RecordBatch, queries: pa.Table, k: int) -> pa.Table:
-    """The ``k`` largest inner products of each query among ``found``: query_id, at (the row of ``found``), vec_id, score."""
+def top_matches(found: pa.Table | pa.RecordBatch, queries: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
+    """The ``k`` largest inner products of each query among ``found``: query_id, at (the row of ``found``), vec_id, score.
+
+    If the queries have a ``floor``, lower scores are left out.
+    """
+    floors = queries["floor"].to_numpy() if "floor" in queries.schema.names else np.full(queries.num_rows, -np.inf)
     order = np.argsort(found["vec_id"].to_numpy(), kind="stable")
     ids, (c, q) = found["vec_id"].to_numpy()[order], pair_matrices(found, queries)
     rows = [(np.zeros(0),) * 4]
-    for query, scores in zip(queries["vec_id"].to_pylist(), (q @ c.T)[:, order]):
+    for query, floor, scores in zip(queries["vec_id"].to_pylist(), floors, (q @ c.T)[:, order]):
         keep = best(scores, ids, query, k)
+        keep = keep[scores[keep] >= floor]
         rows.append((np.full(len(keep), query), order[keep], ids[keep], scores[keep]))
     types = (np.int64, np.int64, np.int64, np.float64)
     return pa.table([pa.array(np.concatenate(x).astype(t)) for x, t in zip(zip(*rows), types)], ["query_id", "at", "vec_id", "score"])
@@ -181,12 +186,15 @@ def nearest(table: DataFrame, is_query: str, k: int, recall: float = RECALL) ->
     partitions are visited too.
 
     A partition is searched in blocks of candidates and of the queries that
-    visit it, so its size doesn't matter.
+    visit it, so its size doesn't matter. Each query is first compared with the
+    sample: the k-th score there is a floor for what the partitions return, so
+    their results don't grow with the number of visits.
     """
     ship_package(table.sparkSession)
     vectors = usable(table).where(F.exists("v", lambda x: x != 0))
     wanted = min(MOST_PARTITIONS, max(16, 2 ** int(np.log2(max(table.count(), 1) / PARTITION_ROWS + 1))))
-    learned = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS * wanted).toArrow()
+    first = [F.xxhash64("vec_id"), F.col("vec_id")]
+    learned = vectors.orderBy(*first).limit(SAMPLE_ROWS * wanted).toArrow()
     router = learn_router(matrix(learned["v"]), wanted) if learned.num_rows else Router(np.zeros((1, 1)))
 
     def place(batches):
@@ -196,24 +204,40 @@ def nearest(table: DataFrame, is_query: str, k: int, recall: float = RECALL) ->
 
     index = staged(map_batches(vectors, place, "vec_id long, v array<double>, part int"), "search-index")
     visits = visits_for(index, is_query, router, k, recall)
+    sample = index.orderBy(*first).limit(SAMPLE_ROWS * wanted).toArrow().sort_by("vec_id")
+    ids, home, longest = sample["vec_id"].to_numpy(), sample["part"].to_numpy(), np.linalg.norm(matrix(sample["v"]), axis=1).max(initial=0)
     # One row per partition, at most MOST_PARTITIONS.
     sizes = np.zeros(router.parts, np.int64)
     for r in index.groupBy("part").count().collect():
         sizes[r["part"]] = r["count"]
 
     def visit(batches):
-        for batch in batches:
+        # Few queries at a time, as each is compared with the whole sample.
+        for batch in (b.slice(at, 512) for b in batches for at in range(0, b.num_rows, 512)):
             route = router.partitions(matrix(batch.column(1)))
             held = np.cumsum(sizes[route], axis=1) - sizes[route]
             # Visits go on until the partitions hold k candidates besides the query.
             go = ((np.arange(router.parts) < visits) | (held <= k)) & (sizes[route] > 0)
-            ends = np.concatenate([[0], np.cumsum(go.sum(1))]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, route[go].astype(np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["vec_id", "v", "parts"])
+            parts = [r[g] for r, g in zip(route, go)]
+            floors, others = [], []
+            c, q = pair_matrices(sample, batch)
+            for query, vector, scores, seen in zip(batch.column(0).to_pylist(), q, q @ c.T, parts):
+                keep = best(scores, ids, query, k)
+                # Sums of products may differ in their last digits from block to block.
+                floors.append(scores[keep[-1]] - 1e-9 * longest * np.linalg.norm(vector) if len(keep) == k else -np.inf)
+                # Matches in partitions that the query doesn't visit are returned from here.
+                apart = keep[~np.isin(home[keep], seen)]
+                others.append([{"vec_id": i, "score": x} for i, x in zip(ids[apart].tolist(), scores[apart].tolist())])
+            yield pa.RecordBatch.from_arrays([
+                *batch.columns, pa.array(floors, pa.float64()), pa.array(parts, pa.list_(pa.int32())),
+                pa.array(others, pa.list_(pa.struct([("vec_id", pa.int64()), ("score", pa.float64())]))),
+            ], ["vec_id", "v", "floor", "parts", "others"])
 
     queries = index.where(is_query).select("vec_id", "v")
-    asking = staged(map_batches(queries, visit, "vec_id long, v array<double>, parts array<int>"), "search-queries")
-    asking = asking.select("vec_id", "v", F.explode("parts").alias("part"))
+    asked = staged(map_batches(
+        queries, visit, "vec_id long, v array<double>, floor double, parts array<int>, others array<struct<vec_id:long,score:double>>"
+    ), "search-queries")
+    asking = asked.select("vec_id", "v", "floor", F.explode("parts").alias("part"))
     callers = np.zeros(router.parts, np.int64)
     for r in asking.groupBy("part").count().collect():
         callers[r["part"]] = r["count"]
@@ -228,13 +252,14 @@ def nearest(table: DataFrame, is_query: str, k: int, recall: float = RECALL) ->
         "vec_id", "v", "part", F.pmod(spread, blocks).alias("block"), F.explode(F.sequence(F.lit(0), F.greatest(groups, F.lit(1)) - 1)).alias("asked")
     )
     asking = asking.select(
-        "vec_id", "v", "part", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.pmod(spread, groups).alias("asked")
+        "vec_id", "v", "floor", "part", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.pmod(spread, groups).alias("asked")
     )
     typed = [F.col(c).cast("long").alias(c) for c in key]
-    found = candidates.select("vec_id", "v", *typed).groupBy(*key).cogroup(renewed(asking.select("vec_id", "v", *typed)).groupBy(*key)).applyInArrow(
+    found = candidates.select("vec_id", "v", *typed).groupBy(*key).cogroup(renewed(asking.select("vec_id", "v", "floor", *typed)).groupBy(*key)).applyInArrow(
         lambda found, queries: top_matches(found, queries, k).drop_columns(["at"]), "query_id long, vec_id long, score double"
     )
-    return ranked(found, k).select("query_id", "rank", "vec_id", "score")
+    beside = asked.select(F.col("vec_id").alias("query_id"), F.inline("others"))
+    return ranked(found.unionByName(beside), k).select("query_id", "rank", "vec_id", "score")
 
 
 def near_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ number format, check digit or announcing word speaks for the kind, and those
 where these speak against it. Unclear spans teach nothing. A threshold for each
 kind keeps the wanted precision on held-out spans.
 
-Everything runs on columns of the document's own row: nothing is shuffled.
+Everything runs on columns of the document's own row; only counts of equal spans are shuffled.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from advisorylake.llm.common import read, staged
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the trees learn from, about; chosen by a hash.
-SAMPLE = 20_000
 PRECISION = 0.98
 
 # Runs are matched as a whole and only from their start, so long ones take linear time.
@@ -215,33 +213,36 @@ def tree_sql(lines: Iterator[str]) -> str:
     return f"if(c.f[{words[2]}] {words[3]} {words[4]}D, {yes}, {tree_sql(lines)})"
 
 
-def learn(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> SpanModel:
-    """Boosted trees from the clear spans of about ``sample`` documents.
+def learn(docs: DataFrame, precision: float = PRECISION) -> SpanModel:
+    """Boosted trees from the clear spans of all documents.
 
-    A quarter of the spans is held out to find each kind's lowest threshold, from
-    0.5, with the wanted ``precision``. A kind that never reaches it isn't added.
-    Where all clear spans have one label, a span's format and announcing word decide.
+    Spans with the same features and label are counted and learned once, with
+    their number as weight, so the trees see few rows however many documents there are.
+    The spans of every fourth text are held out of the trees and find each kind's lowest
+    threshold, from 0.5, with the wanted ``precision``. A kind that never reaches it isn't
+    added. Where all clear spans have one label, a span's format and announcing word decide.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
 
-    share = min(1.0, sample / max(docs.count(), 1))
-    chosen = docs.select("text").where("text is not null").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    texts = docs.select("text").where("text is not null")
+    clear = with_spans(texts).select((F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("held_out"), F.explode("proposals").alias("c"))
     spans = staged(
-        with_spans(chosen).select(F.xxhash64("text").alias("doc"), F.explode("proposals").alias("c")).select("doc", "c.*")
-        .where("label is not null"),
+        clear.where("c.label is not null").groupBy("held_out", "c.kind", "c.f", "c.label").agg(F.count("*").alias("n")),
         "personal-data-spans",
     )
-    held_out = F.pmod("doc", F.lit(4)) == 0
-    fit = spans.where(~held_out).select(array_to_vector("f").alias("features"), "label")
-    if fit.select("label").distinct().count() < 2:
+    fit = spans.where("not held_out").select(array_to_vector("f").alias("features"), "label", F.col("n").cast("double").alias("n"))
+    seen = fit.agg(F.count_distinct("label").alias("labels"), F.sum("n").alias("spans")).first()
+    if seen.labels < 2:
         return SpanModel("if(c.f[1] > 0, 0D, c.f[0])", dict.fromkeys(KINDS, 0.5))
-    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=7, minInstancesPerNode=2).fit(fit)
+    # A leaf holds two spans at least; one and a half leaves room for rounding.
+    least = min(1.5 / seen.spans, 0.49)
+    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=7, weightCol="n", minWeightFractionPerNode=least).fit(fit)
     parts = [f"{w}D * {tree_sql(iter(t.toDebugString.splitlines()[1:]))}" for t, w in zip(model.trees, model.treeWeights)]
     score = f"round(1 / (1 + exp(-2 * ({' + '.join(parts)}))), 9)"
-    scored = spans.where(held_out).select("kind", "label", F.struct("f").alias("c")).withColumn("p", F.expr(score)).where("p >= 0.5")
+    scored = spans.where("held_out").select("kind", "label", "n", F.struct("f").alias("c")).withColumn("p", F.expr(score)).where("p >= 0.5")
     down = Window.partitionBy("kind").orderBy(F.desc("p"))
-    right = F.sum("label").over(down) / F.count("*").over(down)
+    right = F.sum(F.col("label") * F.col("n")).over(down) / F.sum("n").over(down)
     reached = F.min(F.when(F.col("right") >= precision, F.col("p"))).alias("reached")
     thresholds = dict.fromkeys(KINDS, 0.5)
     for r in scored.withColumn("right", right).groupBy("kind").agg(reached, F.min("p").alias("lowest")).collect():

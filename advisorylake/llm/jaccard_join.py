@@ -4,7 +4,8 @@ A forest of prefix tries over MinHash signatures finds the candidates. Each tree
 orders the signature from another place on, and documents meet where their paths in
 a tree share a prefix. Full prefixes are shortened to the length at which pairs at the
 threshold meet in some tree with the wanted recall. Where that brings very many
-documents together, which mostly share a notice and no more, the prefix stays longer.
+documents together, which mostly share a notice and no more, they meet at their rarest
+shingles instead, one of which any two similar documents share.
 Those that meet are compared by their signatures, and only the pairs that may reach the
 threshold lead on. What they join is then compared exactly.
 
@@ -15,11 +16,10 @@ copies are counted and never paired.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advisorylake.llm.common import map_batches, read, staged
@@ -30,11 +30,12 @@ SHINGLE_WORDS = 5
 TREES = 16
 DEPTH = 8
 RECALL = 0.999
-#: Documents that may meet at one prefix before it is lengthened, and how often it can be.
+#: Documents that are compared where they meet; more of them meet again at their rarest shingles.
 CROWD = 2048
-LONGER = 3
 #: Standard deviations by which a signature may underrate a pair at the threshold.
 DEVIATIONS = 4
+#: The same for crowds: a similar pair fails this with a chance below one in a billion.
+SURE_DEVIATIONS = 8
 #: Documents compared at once; a larger group is compared block by block.
 BLOCK = 1024
 CHUNK_BYTES = 1 << 18
@@ -149,38 +150,25 @@ def signatures(docs: DataFrame, depth: int) -> DataFrame:
     return map_batches(rows, compute, "doc_id long, same_a long, same_b long, prefixes array<long>, sketch binary")
 
 
-def places(classes: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """Where documents (id, prefixes, sketch) meet in the forest: id and ``place`` of those to compare, and of crowds.
+def places(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``id`` and ``place`` where documents (id, prefixes) meet in the forest, and the ids of those in a crowd.
 
-    A place is a prefix in a tree that at least two documents share. A crowded one is
-    lengthened by the values of the next tree, which its path goes on with. A crowd
-    that is left at the greatest length has almost equal signatures.
+    A place is a prefix in a tree that at least two documents share, and at most CROWD.
     """
-    now = classes.select("id", F.posexplode("prefixes").alias("tree", "place"))
-    settled = []
-    for step in range(1, LONGER + 2):
-        sizes = staged(now.groupBy("place").agg(F.count("*").alias("n")).where("n > 1"), "join-places")
-        settled.append(now.join(sizes.where(F.col("n") <= CROWD), "place", "left_semi").select("id", "place"))
-        crowded = now.join(sizes.where(F.col("n") > CROWD), "place", "left_semi")
-        if step > LONGER or sizes.where(F.col("n") > CROWD).isEmpty():
-            break
-        # The values of the trees go round, so the last tree goes on with the first.
-        following = F.substr(F.concat("sketch", "sketch"), (F.col("tree") + step) % TREES * depth + 1, F.lit(depth))
-        now = staged(
-            crowded.join(classes.select("id", "sketch"), "id").select("id", "tree", F.xxhash64("place", following).alias("place")),
-            "join-crowds",
-        )
-    return reduce(DataFrame.unionByName, settled), crowded.select("id", "place")
+    now = classes.select("id", F.explode("prefixes").alias("place"))
+    sizes = staged(now.groupBy("place").agg(F.count("*").alias("n")).where("n > 1"), "join-places")
+    met = now.join(sizes.where(F.col("n") <= CROWD), "place", "left_semi")
+    return met, now.join(sizes.where(F.col("n") > CROWD), "place", "left_semi").select("id").distinct()
 
 
-def likely_links(classes: DataFrame, threshold: float, depth: int) -> DataFrame:
-    """Pairs (a, b) that lead from every document to those that its signature says may be similar.
+def ties(met: DataFrame, classes: DataFrame, threshold: float, depth: int, deviations: float) -> DataFrame:
+    """Pairs (a, b) that lead from every document to those that it met and that its signature says may be similar.
 
     In each place a document is tied to the lowest one that it reaches, so there
     are never more pairs than documents in a place.
     """
     values = TREES * depth
-    least = values * (threshold - DEVIATIONS * (threshold * (1 - threshold) / values) ** 0.5)
+    least = values * (threshold - deviations * (threshold * (1 - threshold) / values) ** 0.5)
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,13 +185,56 @@ def likely_links(classes: DataFrame, threshold: float, depth: int) -> DataFrame:
             a, b = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    met, crowds = places(classes, depth)
     together = met.join(classes.select("id", "sketch"), "id").groupBy("place").agg(
         F.collect_list(F.struct("id", "sketch")).alias("members")
     )
-    ties = map_batches(together.select("members"), tie, "a long, b long")
-    lowest = crowds.groupBy("place").agg(F.min("id").alias("b"))
-    return ties.unionByName(crowds.join(lowest, "place").select(F.col("id").alias("a"), "b"))
+    return map_batches(together.select("members"), tie, "a long, b long")
+
+
+def likely_links(classes: DataFrame, threshold: float, depth: int) -> DataFrame:
+    """The ``ties`` of documents that meet in the forest outside of crowds."""
+    return ties(places(classes)[0], classes, threshold, depth, DEVIATIONS)
+
+
+def shingle_rows(docs: DataFrame) -> DataFrame:
+    """id, ``place`` and ``size`` for each different shingle of each document (id, text): its hash, and their number."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            for a, b in runs(texts):
+                grams, counts = shingles(texts[a:b])
+                sets = list(map(np.unique, np.split(grams, np.cumsum(counts)[:-1])))
+                sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids[a:b], sizes)), pa.array(np.concatenate(sets).view(np.int64)), pa.array(np.repeat(sizes, sizes))],
+                    ["id", "place", "size"],
+                )
+
+    return map_batches(docs.select("id", F.coalesce("text", F.lit("")).cast("binary").alias("text")), compute, "id long, place long, size long")
+
+
+def crowd_links(crowd: DataFrame, classes: DataFrame, threshold: float, depth: int) -> DataFrame:
+    """Pairs (a, b) that lead from every document of ``crowd`` (id, text) to all those in it that are similar.
+
+    Similar documents share at least ``threshold`` of the shingles of each. So if all
+    shingles are ordered from rare to common, they share one of the rarest, of which a document
+    has one more than it may lack. Documents meet at those, which a notice that
+    many share is not among. Where more than CROWD meet at one, most of their
+    shingles are as common, and all of them are tied to the lowest.
+    """
+    held = staged(shingle_rows(crowd), "join-shingles")
+    shared = held.groupBy("place").agg(F.count("*").alias("n")).where("n > 1")
+    # Shingles of one document only are the rarest: leaving them out changes no place counted from the common end.
+    common_first = Window.partitionBy("id").orderBy(F.desc("n"), F.desc("place"))
+    rare = held.join(shared, "place").withColumn("at", F.row_number().over(common_first)).where(
+        F.col("at") >= F.ceil(threshold * F.col("size") - 1e-6)
+    )
+    met = staged(rare.select("id", "place"), "join-rare-shingles")
+    sizes = staged(met.groupBy("place").agg(F.count("*").alias("n"), F.min("id").alias("b")).where("n > 1"), "join-places")
+    few = met.join(sizes.where(F.col("n") <= CROWD), "place", "left_semi")
+    many = met.join(sizes.where(F.col("n") > CROWD), "place").where("id > b").select(F.col("id").alias("a"), "b").distinct()
+    return ties(few, classes, threshold, depth, SURE_DEVIATIONS).unionByName(many)
 
 
 def overlaps(sets: list[np.ndarray], left: int) -> np.ndarray:
@@ -319,7 +350,13 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes"), F.first("sketch").alias("sketch")),
         "join-classes",
     )
-    met = components(likely_links(classes.where("id is not null"), threshold, depth))
+    named = classes.where("id is not null")
+    links = likely_links(named, threshold, depth)
+    crowded = staged(places(named)[1], "join-crowds")
+    if not crowded.isEmpty():
+        crowd = docs.select(F.col("doc_id").alias("id"), "text").join(crowded, "id", "left_semi")
+        links = links.unionByName(crowd_links(crowd, named, threshold, depth))
+    met = components(links)
     sizes = met.groupBy("component").agg(F.count("*").alias("group_size"))
     grouped = met.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("group"), "group_size")
     members = grouped.join(classes.select("id", "copies"), "id").join(

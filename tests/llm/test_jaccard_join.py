@@ -59,6 +59,23 @@ def test_crowded_prefixes_give_the_same(docs, monkeypatch):
     assert found == expected(rows)
 
 
+def test_a_crowd_loses_no_link(docs, monkeypatch):
+    # Made-up texts: all share a notice, and each of 150 has a partner at just about the threshold.
+    monkeypatch.setattr(jaccard_join, "CROWD", 8)
+    rng = random.Random(9)
+    notice, rows = [f"n{i}" for i in range(100)], []
+    for _ in range(150):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(40)]
+        rows += [" ".join(notice + own), " ".join(notice + own[:-14] + [f"v{rng.randrange(10**6)}" for _ in range(14)])]
+    table = docs(rows)
+    found = {r.doc_id: (r.class_id, r.n_links) for r in similar_documents(table).collect()}
+    assert found == expected(rows) and {n for _, n in found.values()} == {1}
+    # Their rarest shingles bring together the pairs and nobody else.
+    signed = jaccard_join.signatures(table, 4).withColumnRenamed("doc_id", "id")
+    met = jaccard_join.crowd_links(table.withColumnRenamed("doc_id", "id"), signed, 0.8, 4)
+    assert {(r.a, r.b) for r in met.collect()} == {(i + 1, i) for i in range(0, 300, 2)}
+
+
 def test_texts_that_share_a_notice_are_not_brought_together(docs):
     # Made-up texts: nearly half of each is the same notice, the rest is its own.
     rng = random.Random(5)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 import sentencepiece
 
 import corpus_pipeline
+from advisorylake.llm import jaccard_join
 from advisorylake.llm.common import tokenizer_file
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -32,6 +34,17 @@ def test_near_copies_with_missing_and_repeated_ids(spark):
     )
 
 
+def test_near_copies_go_where_all_documents_share_a_notice(spark, docs, monkeypatch):
+    # Made-up texts: all hold a notice, and every second one repeats most of the text before it.
+    monkeypatch.setattr(jaccard_join, "CROWD", 8)
+    rng, notice, texts = random.Random(10), " ".join(f"n{i}" for i in range(100)), []
+    for _ in range(200):
+        own = " ".join(f"w{rng.randrange(10**6)}" for _ in range(26))
+        texts += [f"{notice} {own} {' '.join(f'v{rng.randrange(10**6)}' for _ in range(14))}" for _ in range(2)]
+    kept = corpus_pipeline.drop_near_copies(spark, docs(texts), "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 400, 2))
+
+
 def test_mixing_deals_copies_to_each_document_without_an_id(spark):
     rows = [(None if i % 2 else i, " ".join([f"w{i}"] * (5 + i % 3)), "en", "ab"[i % 4 // 2], 0) for i in range(400)]
     mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect())

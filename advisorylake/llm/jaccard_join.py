@@ -3,11 +3,15 @@
 A forest of prefix tries over MinHash signatures finds the candidates. Each tree
 orders the signature from another place on, and documents meet where their paths in
 a tree share a prefix. Full prefixes are shortened to the length at which pairs at the
-threshold meet in some tree with the wanted recall. Where that brings very many
-documents together, which mostly share a notice and no more, they meet at their rarest
-shingles instead, one of which any two similar documents share.
+threshold meet in some tree with the wanted recall.
 Those that meet are compared by their signatures, and only the pairs that may reach the
-threshold lead on. What they join is then compared exactly.
+threshold lead on.
+
+The forest misses a few similar pairs, and leaves out prefixes that very many documents
+share, which mostly have a notice in common and no more. So all documents also meet at
+their rarest shingles, one of which any two similar documents share. Only places that
+bring together what the forest left apart are looked at. What all these links join is
+then compared exactly.
 
 Texts with the same words in the same order are one class from the start, so
 copies are counted and never paired.
@@ -39,6 +43,8 @@ SURE_DEVIATIONS = 8
 #: Documents compared at once; a larger group is compared block by block.
 BLOCK = 1024
 CHUNK_BYTES = 1 << 18
+#: Shingles are counted by the first bits of their hash, to tell common ones from rare ones.
+COUNTED_BITS = 18
 LINKS = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("reached", pa.int64())])
 
 _ODD = np.random.default_rng(20_240_117).integers(1, 1 << 63, (4, 512), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -150,12 +156,8 @@ def signatures(docs: DataFrame, depth: int) -> DataFrame:
     return map_batches(rows, compute, "doc_id long, same_a long, same_b long, prefixes array<long>, sketch binary")
 
 
-def places(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``id`` and ``place`` where documents (id, prefixes) meet in the forest, and the ids of those in a crowd.
-
-    A place is a prefix in a tree that at least two documents share, and at most CROWD.
-    """
-    now = classes.select("id", F.explode("prefixes").alias("place"))
+def places(now: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``now`` (id, place) where two to CROWD documents meet, and the ids of those in larger crowds."""
     sizes = staged(now.groupBy("place").agg(F.count("*").alias("n")).where("n > 1"), "join-places")
     met = now.join(sizes.where(F.col("n") <= CROWD), "place", "left_semi")
     return met, now.join(sizes.where(F.col("n") > CROWD), "place", "left_semi").select("id").distinct()
@@ -193,7 +195,8 @@ def ties(met: DataFrame, classes: DataFrame, threshold: float, depth: int, devia
 
 def likely_links(classes: DataFrame, threshold: float, depth: int) -> DataFrame:
     """The ``ties`` of documents that meet in the forest outside of crowds."""
-    return ties(places(classes)[0], classes, threshold, depth, DEVIATIONS)
+    met, _ = places(classes.select("id", F.explode("prefixes").alias("place")))
+    return ties(met, classes, threshold, depth, DEVIATIONS)
 
 
 def shingle_rows(docs: DataFrame) -> DataFrame:
@@ -237,6 +240,88 @@ def crowd_links(crowd: DataFrame, classes: DataFrame, threshold: float, depth: i
     return ties(few, classes, threshold, depth, SURE_DEVIATIONS).unionByName(many)
 
 
+def shingle_counts(docs: DataFrame) -> np.ndarray:
+    """How many shingles of all texts have a hash that begins with each number of COUNTED_BITS bits."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for a, b in runs(texts):
+                total += np.bincount(first_bits(shingles(texts[a:b])[0]), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bits", "n"])
+
+    rows = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    found = map_batches(rows, count, "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.float32)
+    counts[found["bits"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def first_bits(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
+def rarest(texts: list[bytes], counts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest different shingles of all texts in a row, one more than a similar text may lack, and how many each has."""
+    grams, sizes = shingles(texts)
+    text = np.repeat(np.arange(len(texts)), sizes)
+    order = np.lexsort((grams, counts[first_bits(grams)], text))
+    grams, text = grams[order], text[order]
+    new = np.ones(len(grams), bool)
+    new[1:] = (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])
+    grams, text = grams[new], text[new]
+    sizes = np.bincount(text, minlength=len(texts))
+    at = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = at <= (sizes - np.ceil(threshold * sizes - 1e-6))[text]
+    return grams[rare], np.bincount(text[rare], minlength=len(texts))
+
+
+def rare_shingles(docs: DataFrame, threshold: float) -> DataFrame:
+    """doc_id and ``places``, the hashes of its ``rarest`` shingles, of each document.
+
+    Any order of all shingles would do for similar documents to share one of
+    these. With rare ones first, few others do.
+    """
+    counts = shingle_counts(docs)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            for a, b in runs(texts):
+                grams, kept = rarest(texts[a:b], counts, threshold)
+                ends = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(a, b - a), pa.ListArray.from_arrays(ends, grams.view(np.int64))], ["doc_id", "places"]
+                )
+
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return map_batches(rows, compute, "doc_id long, places array<long>")
+
+
+def missed_links(docs: DataFrame, classes: DataFrame, met: DataFrame, threshold: float, depth: int) -> DataFrame:
+    """Pairs (a, b) that join all similar documents of ``classes`` that ``met`` (node, component) leaves apart.
+
+    Similar documents share one of their rarest shingles. A place whose
+    documents are all in one component already has nothing to add.
+    """
+    component = F.coalesce("component", "id").alias("component")
+    known = classes.select("id").join(met.withColumnRenamed("node", "id"), "id", "left").select("id", component)
+    rare = rare_shingles(docs, threshold).withColumnRenamed("doc_id", "id").join(known, "id")
+    there = Window.partitionBy("place")
+    apart = rare.select("id", "component", F.explode("places").alias("place")).withColumns(
+        {"low": F.min("component").over(there), "high": F.max("component").over(there)}
+    ).where("low < high")
+    few, crowded = places(staged(apart.select("id", "place"), "join-rare-shingles"))
+    links = ties(few, classes, threshold, depth, SURE_DEVIATIONS)
+    crowded = staged(crowded, "join-crowds")
+    if crowded.isEmpty():
+        return links
+    crowd = docs.select(F.col("doc_id").alias("id"), "text").join(crowded, "id", "left_semi")
+    return links.unionByName(crowd_links(crowd, classes, threshold, depth))
+
+
 def overlaps(sets: list[np.ndarray], left: int) -> np.ndarray:
     """Shared shingles of the first ``left`` sets with all ``sets``.
 
@@ -351,12 +436,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         "join-classes",
     )
     named = classes.where("id is not null")
-    links = likely_links(named, threshold, depth)
-    crowded = staged(places(named)[1], "join-crowds")
-    if not crowded.isEmpty():
-        crowd = docs.select(F.col("doc_id").alias("id"), "text").join(crowded, "id", "left_semi")
-        links = links.unionByName(crowd_links(crowd, named, threshold, depth))
-    met = components(links)
+    met = components(likely_links(named, threshold, depth))
+    missed = missed_links(docs, named, met, threshold, depth)
+    met = components(met.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(missed))
     sizes = met.groupBy("component").agg(F.count("*").alias("group_size"))
     grouped = met.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("group"), "group_size")
     members = grouped.join(classes.select("id", "copies"), "id").join(

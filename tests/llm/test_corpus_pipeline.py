@@ -45,6 +45,17 @@ def test_near_copies_go_where_all_documents_share_a_notice(spark, docs, monkeypa
     assert sorted(r.doc_id for r in kept) == list(range(0, 400, 2))
 
 
+def test_near_copies_go_where_their_signatures_have_no_prefix_in_common(spark, docs):
+    # Made-up texts: each second one is just similar enough to the one before it.
+    texts = []
+    for seed in (16239, 17254, 18943):
+        rng = random.Random(seed)
+        words = [f"w{rng.randrange(10**6)}" for _ in range(44)]
+        texts += [" ".join(words[:40]), " ".join(words[:36] + words[40:])]
+    kept = corpus_pipeline.drop_near_copies(spark, docs(texts), "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 2, 4]
+
+
 def test_mixing_deals_copies_to_each_document_without_an_id(spark):
     rows = [(None if i % 2 else i, " ".join([f"w{i}"] * (5 + i % 3)), "en", "ab"[i % 4 // 2], 0) for i in range(400)]
     mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect())

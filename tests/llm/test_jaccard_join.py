@@ -76,6 +76,19 @@ def test_a_crowd_loses_no_link(docs, monkeypatch):
     assert {(r.a, r.b) for r in met.collect()} == {(i + 1, i) for i in range(0, 300, 2)}
 
 
+def test_pairs_that_share_no_prefix_are_found(docs):
+    # Made-up texts: pairs at exactly the threshold, chosen because they meet in no tree.
+    rows = []
+    for seed in (975, 3281, 5319, 5767, 9321):
+        rng = random.Random(seed)
+        words = [f"w{rng.randrange(10**6)}" for _ in range(44)]
+        rows += [" ".join(words[:40]), " ".join(words[:36] + words[40:])]
+    prefixes = jaccard_join.sign([t.encode() for t in rows], jaccard_join.prefix_depth(0.8))[1]
+    assert not (prefixes[::2] == prefixes[1::2]).any()
+    found = {r.doc_id: (r.class_id, r.n_links) for r in similar_documents(docs(rows)).collect()}
+    assert found == expected(rows) == {i: (i - i % 2, 1) for i in range(10)}
+
+
 def test_texts_that_share_a_notice_are_not_brought_together(docs):
     # Made-up texts: nearly half of each is the same notice, the rest is its own.
     rng = random.Random(5)

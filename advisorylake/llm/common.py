@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from advisorylake.session import new_work_dir, ship_package
@@ -46,6 +49,14 @@ def groups_by_size(texts: list[str], limit: int) -> Iterator[list[str]]:
         yield group
 
 
+def slices_by_size(texts: pa.StringArray, limit: int) -> Iterator[pa.StringArray]:
+    """Slices of ``texts`` of about ``limit`` bytes each; one empty slice if there are none."""
+    group = np.cumsum(pc.binary_length(texts), dtype=np.int64) // limit
+    borders = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    for start, end in pairwise(borders):
+        yield texts.slice(start, end - start)
+
+
 def read_file(path: str) -> bytes:
     """A vocabulary file's bytes, read where the job starts and sent along with the tasks."""
     with open(path, "rb") as f:

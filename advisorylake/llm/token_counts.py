@@ -2,8 +2,9 @@
 
 Byte-level BPE never merges across the gap before a space that follows a
 non-space character, so a text is cut there without changing its tokens.
-Equal pieces are counted once per worker. New pieces go to the tokenizer in
-batches of bounded size, and only lengths leave the Arrow function.
+Arrow cuts the texts and finds the distinct pieces, so that Python only sees
+each of these once per group of texts. New ones go to the tokenizer in batches
+of bounded size, and only lengths leave the Arrow function.
 """
 
 from __future__ import annotations
@@ -12,16 +13,31 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorylake.llm.common import groups_by_size, map_batches, read, read_file, tokenizer_file
+from advisorylake.llm.common import map_batches, read, read_file, slices_by_size, tokenizer_file
 
 BATCH_CHARS = 1 << 20
 CACHED_PIECES = 1 << 20
-SPACE_AFTER_SPACE = re.compile(r"\s ")
-SAFE_SPACE = re.compile(r"(?<=\S) ")
+# Arrow's own \s knows ASCII spaces only; this one holds the characters of Python's \s.
+SPACE_AFTER_SPACE = r"[\t-\r\x1c-\x1f\x{85}\pZ] "
+SAFE_SPACE = re.compile(r" (?<=\S )")
+
+
+def cut_at_spaces(texts: pa.StringArray) -> pa.ListArray:
+    """The pieces of each text between the spaces that follow a non-space character or begin a text."""
+    pieces = pc.split_pattern(texts, " ")
+    odd = np.flatnonzero(pc.match_substring_regex(texts, SPACE_AFTER_SPACE))
+    if not len(odd):
+        return pieces
+    cut = pa.array(map(SAFE_SPACE.split, texts.take(pa.array(odd)).to_pylist()), pieces.type)
+    order = np.arange(len(texts))
+    order[odd] = len(texts) + np.arange(len(odd))
+    return pa.concat_arrays([pieces, cut]).take(pa.array(order))
 
 
 class PieceCounter:
@@ -33,7 +49,7 @@ class PieceCounter:
         self.tokenizer = Tokenizer.from_buffer(model)
         self.known: dict[str, int] = {}
 
-    def learn(self, pieces: set[str]) -> None:
+    def learn(self, pieces: list[str]) -> None:
         """Count the tokens of ``pieces``; each one follows a space in its text."""
         batch, size = [], 0
         for piece in pieces:
@@ -48,16 +64,20 @@ class PieceCounter:
         encoded = self.tokenizer.encode_batch_fast([f" {p}" for p in batch], add_special_tokens=False)
         self.known.update(zip(batch, map(len, encoded)))
 
-    def count(self, texts: list[str]) -> list[int]:
+    def count(self, texts: pa.StringArray) -> np.ndarray:
         """The number of tokens of each text."""
-        cut = [SAFE_SPACE.split(t) if SPACE_AFTER_SPACE.search(t) else t.split(" ") for t in texts]
-        heads = self.tokenizer.encode_batch_fast([c[0] for c in cut], add_special_tokens=False)
+        cut = cut_at_spaces(texts)
+        heads = self.tokenizer.encode_batch_fast(pc.list_element(cut, 0).to_pylist(), add_special_tokens=False)
+        rest = pc.list_slice(cut, 1)
+        coded = rest.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        new = set().union(*(c[1:] for c in cut)).difference(self.known)
-        self.learn(new)
-        known = self.known.__getitem__
-        return [len(h) + sum(map(known, c[1:])) for h, c in zip(heads, cut)]
+        self.learn([p for p in pieces if p not in self.known])
+        tokens = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        upto = np.r_[0, np.cumsum(tokens[coded.indices])]
+        ends = np.cumsum(pc.list_value_length(rest))
+        return np.fromiter(map(len, heads), np.int64, len(heads)) + np.diff(upto[ends], prepend=0)
 
 
 @lru_cache(maxsize=2)
@@ -79,10 +99,9 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = piece_counter(model)
         for batch in batches:
-            texts = batch.column(2).to_pylist()
-            counts = [n for group in groups_by_size(texts, 4 * BATCH_CHARS) for n in counter.count(group)]
+            counts = [pa.array(counter.count(texts)) for texts in slices_by_size(batch.column(2), 4 * BATCH_CHARS)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
+                [batch.column(0), batch.column(1), pa.concat_arrays(counts)], ["doc_id", "n_bytes", "n_tokens"]
             )
 
     text = F.coalesce("text", F.lit(""))

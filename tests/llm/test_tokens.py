@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
+import sys
 
-from advisorylake.llm.common import tokenizer_file
+import pyarrow as pa
+
+from advisorylake.llm.common import slices_by_size, tokenizer_file
 from advisorylake.llm.piece_codec import PieceCodec, decode_ids, encode_texts, round_trip
-from advisorylake.llm.token_counts import token_counts
+from advisorylake.llm.token_counts import cut_at_spaces, token_counts
 
 # Made up for the tests: spaces, control strings, several scripts, bytes without a piece, very long words.
 ODD = [
@@ -28,6 +32,19 @@ def test_token_counts_match_the_library(docs):
         assert (found[i].n_tokens, found[i].n_bytes, found[i].over_limit) == (n, len((text or "").encode()), n > 512)
 
 
+def test_texts_are_cut_only_behind_other_characters():
+    spaces = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace()]
+    texts = ["", "a b ", *(f"{s}a{s} b c{s}{s} " for s in spaces), "a b"]
+    assert cut_at_spaces(pa.array(texts)).to_pylist() == [re.split(r"(?<=\S) ", t) for t in texts]
+
+
+def test_slices_hold_every_text_once():
+    texts = pa.array(["aa", "", "bbbbbbbbb", "c", "ü", ""])
+    for limit in (1, 3, 100):
+        assert pa.concat_arrays(slices_by_size(texts, limit)) == texts
+    assert [len(s) for s in slices_by_size(texts[:0], 3)] == [0]
+
+
 def test_pieces_match_the_library(docs):
     from sentencepiece import SentencePieceProcessor
 

@@ -63,6 +63,18 @@ def read_file(path: str) -> bytes:
         return f.read()
 
 
+def load_tokenizer(model: bytes):
+    """The tokenizer of a file's bytes, working in the calling thread.
+
+    Spark gives a task one core, but the library would start a thread for every core of the machine in each task.
+    Setting TOKENIZERS_PARALLELISM beforehand overrides this.
+    """
+    from tokenizers import Tokenizer
+
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_buffer(model)
+
+
 def tokenizer_file(name: str) -> str:
     """``name`` in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorylake.llm.common import map_batches, read, read_file, slices_by_size, tokenizer_file
+from advisorylake.llm.common import load_tokenizer, map_batches, read, read_file, slices_by_size, tokenizer_file
 
 BATCH_CHARS = 1 << 20
 CACHED_PIECES = 1 << 20
@@ -44,9 +44,7 @@ class PieceCounter:
     """Token counts of texts under one byte-level BPE tokenizer."""
 
     def __init__(self, model: bytes):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_buffer(model)
+        self.tokenizer = load_tokenizer(model)
         self.known: dict[str, int] = {}
 
     def learn(self, pieces: list[str]) -> None:

@@ -8,7 +8,7 @@ import sys
 
 import pyarrow as pa
 
-from advisorylake.llm.common import slices_by_size, tokenizer_file
+from advisorylake.llm.common import load_tokenizer, read_file, slices_by_size, tokenizer_file
 from advisorylake.llm.piece_codec import PieceCodec, decode_ids, encode_texts, round_trip
 from advisorylake.llm.token_counts import cut_at_spaces, token_counts
 
@@ -38,6 +38,16 @@ def test_texts_are_cut_only_behind_other_characters():
     assert cut_at_spaces(pa.array(texts)).to_pylist() == [re.split(r"(?<=\S) ", t) for t in texts]
 
 
+def test_tokenizers_start_no_threads_unless_told(monkeypatch):
+    model = read_file(tokenizer_file("byte_bpe_50k.json"))
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    load_tokenizer(model)
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "true"
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    load_tokenizer(model)
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
 def test_slices_hold_every_text_once():
     texts = pa.array(["aa", "", "bbbbbbbbb", "c", "ü", ""])
     for limit in (1, 3, 100):

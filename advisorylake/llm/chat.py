op7_chat_format: encode words that conversations share only once

Symptom: Formatting conversations took 1370 seconds of Python CPU per input GB, nearly all of the query's cost.
Evidence: Profiled on 4,000 conversations, encoding took 12 of 20 CPU seconds, mostly for words seen before; turning token lists into Arrow arrays one conversation at a time took another 7.
Fix: About 2 MB of conversations are cut at spaces together, each distinct piece is encoded once, and its tokens and offsets are put in place for all conversations at once with Arrow and numpy.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 313 -> 246 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1744 -> 1151 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 128 -> 79 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 275 -> 220 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,8 +1,10 @@
 """Chat formatting with loss masks aligned to token offsets.
 
-A conversation is rendered as one text and encoded once. The turn marks are
-tokens of their own, so token borders fall on turn borders. The sorted spans
-of assistant texts are met with the token spans by binary search.
+A conversation is rendered as one text. The turn marks are tokens of their own,
+so token borders fall on turn borders, and conversations in a row have the same
+tokens as each by itself. Many are encoded together, so that a word they share
+is encoded once. The sorted spans of assistant texts are met with the token
+spans by binary search.
 
 Each turn reads ``<turn>role<turn:text>text</turn>``. Inside texts and roles, a
 string that starts like a mark (or is a control string of the tokenizer) gets
@@ -15,19 +17,24 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advisorylake.llm.common import map_batches, read_file
+from advisorylake.llm.common import groups_by_size, load_tokenizer, map_batches, read_file, slices_by_size
+from advisorylake.llm.token_counts import cut_at_spaces
 
 TURN, TEXT, END = "<turn>", "<turn:text>", "</turn>"
 TO_ESCAPE = re.compile(r"<(\\*)(?=/?turn|\|endoftext\|>)")
 ESCAPED = re.compile(r"<\\(\\*)(?=/?turn|\|endoftext\|>)")
 MARKED = re.compile(f"{TURN}(.*?){TEXT}(.*?){END}", re.DOTALL)
 LEARNED_ROLE = "assistant"
+TEXT_BYTES = 1 << 21
+ENCODED_CHARS = 1 << 18
 
 FORMATTED = ("conv_id long, formatted string, token_ids array<int>, token_starts array<int>, "
              "token_ends array<int>, loss_mask array<boolean>")
@@ -79,18 +86,61 @@ def masked_texts(formatted: str, starts: np.ndarray, ends: np.ndarray, mask: np.
 @lru_cache(maxsize=2)
 def chat_tokenizer(model: bytes):
     """The tokenizer with the turn marks as added tokens and offsets that keep spaces."""
-    from tokenizers import AddedToken, Tokenizer
+    from tokenizers import AddedToken
     from tokenizers.processors import ByteLevel
 
-    tokenizer = Tokenizer.from_buffer(model)
+    tokenizer = load_tokenizer(model)
     tokenizer.post_processor = ByteLevel(trim_offsets=False)
     tokenizer.add_special_tokens([AddedToken(mark, normalized=False) for mark in (TURN, TEXT, END)])
     return tokenizer
 
 
+def gaps(sizes: np.ndarray) -> np.ndarray:
+    """Where the space before each piece stands in the text that joins pieces of these sizes; -1 for the first."""
+    return np.cumsum(sizes + 1) - sizes - 2
+
+
+def encode_pieces(tokenizer, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, starts and ends of the tokens of ``text``, with each distinct piece between its spaces encoded once.
+
+    ``text`` is one or more rendered conversations. It begins with a turn mark, which never follows a space, so its
+    first piece is the only one without a space before it, also among the distinct pieces.
+    """
+    coded = cut_at_spaces(pa.array([text])).flatten().dictionary_encode()
+    ids, offsets, at = [], [], 0
+    for group in groups_by_size(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), ENCODED_CHARS):
+        joined = " " * (at > 0) + " ".join(group)
+        encoded = tokenizer.encode(joined, add_special_tokens=False)
+        ids.append(np.array(encoded.ids, np.int32))
+        offsets.append(at + np.fromiter(chain.from_iterable(encoded.offsets), np.int64).reshape(-1, 2))
+        at += len(joined)
+    ids, (starts, ends) = np.concatenate(ids), np.concatenate(offsets).T
+
+    sizes, piece = pc.utf8_length(coded.dictionary).to_numpy().astype(np.int64), coded.indices.to_numpy()
+    borders = np.r_[np.searchsorted(starts, gaps(sizes)), len(ids)]
+    tokens = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(np.arange(len(ids)))).take(coded.indices)
+    moved = np.repeat(gaps(sizes[piece]) - gaps(sizes)[piece], tokens.value_lengths())
+    token = tokens.flatten().to_numpy()
+    return ids[token], starts[token] + moved, ends[token] + moved
+
+
+def encode_conversations(tokenizer, conversations: list[list[tuple[str, str]]]) -> list[pa.Array]:
+    """Formatted text, token ids, starts, ends and loss mask of each conversation."""
+    rendered = [render(c) for c in conversations]
+    texts = [text for text, _ in rendered]
+    begin = np.cumsum([0, *map(len, texts)])
+    ids, starts, ends = encode_pieces(tokenizer, "".join(texts))
+    mask = mask_tokens(starts, ends, np.concatenate([spans + at for (_, spans), at in zip(rendered, begin)]))
+    borders = np.searchsorted(starts, begin)
+    before = np.repeat(begin[:-1], np.diff(borders))
+    values = [*(pa.array(v, pa.int32()) for v in (ids, starts - before, ends - before)), pa.array(mask)]
+    return [pa.array(texts, pa.string()), *(pa.ListArray.from_arrays(pa.array(borders, pa.int32()), v) for v in values)]
+
+
 def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
     """One row per conversation: its formatted text, tokens with offsets, and loss mask.
 
+    ``tokenizer`` is the path of a byte-level BPE file of the tokenizers library.
     ``turns`` has conv_id, turn, role and text; other columns are ignored. Rows
     are ordered by turn, then role and text, nulls first; repeated rows stay. A
     null role or text is empty. Null conversation ids form one conversation.
@@ -100,21 +150,14 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = chat_tokenizer(model)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                rendered = [render([(t["role"] or "", t["text"] or "") for t in c]) for c in part.column(1).to_pylist()]
-                encoded = tokens.encode_batch([r[0] for r in rendered], add_special_tokens=False)
-                columns: list[list] = [[], [], [], []]
-                for (_, spans), e in zip(rendered, encoded):
-                    offsets = np.array(e.offsets, np.int64).reshape(-1, 2)
-                    row = (np.array(e.ids), offsets[:, 0], offsets[:, 1], mask_tokens(offsets[:, 0], offsets[:, 1], spans))
-                    for column, value in zip(columns, row):
-                        column.append(value)
-                kinds = [pa.list_(pa.int32())] * 3 + [pa.list_(pa.bool_())]
+        for batch in filter(len, batches):
+            turns = batch.column(1)
+            sizes = pc.fill_null(pc.binary_length(turns.flatten().field("text")), 0)
+            ends = np.cumsum(sizes)[np.cumsum(turns.value_lengths()) - 1]
+            for part in slices_by_size(batch, ends, TEXT_BYTES):
+                conversations = [[(t["role"] or "", t["text"] or "") for t in c] for c in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([r[0] for r in rendered], pa.string()),
-                     *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                    [part.column(0), *encode_conversations(tokens, conversations)],
                     ["conv_id", "formatted", "token_ids", "token_starts", "token_ends", "loss_mask"],
                 )
 

@@ -8,7 +8,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from advisorylake.session import new_work_dir, ship_package
@@ -49,12 +48,11 @@ def groups_by_size(texts: list[str], limit: int) -> Iterator[list[str]]:
         yield group
 
 
-def slices_by_size(texts: pa.StringArray, limit: int) -> Iterator[pa.StringArray]:
-    """Slices of ``texts`` of about ``limit`` bytes each; one empty slice if there are none."""
-    group = np.cumsum(pc.binary_length(texts), dtype=np.int64) // limit
-    borders = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+def slices_by_size(rows: pa.Array | pa.RecordBatch, ends: np.ndarray, limit: int) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Slices of ``rows`` of about ``limit`` bytes each, if ``ends`` are their sizes summed up; an empty one for no rows."""
+    borders = [0, *(np.flatnonzero(np.diff(ends // limit)) + 1).tolist(), len(rows)]
     for start, end in pairwise(borders):
-        yield texts.slice(start, end - start)
+        yield rows.slice(start, end - start)
 
 
 def read_file(path: str) -> bytes:

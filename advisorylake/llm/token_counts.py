@@ -97,7 +97,8 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = piece_counter(model)
         for batch in batches:
-            counts = [pa.array(counter.count(texts)) for texts in slices_by_size(batch.column(2), 4 * BATCH_CHARS)]
+            slices = slices_by_size(batch.column(2), np.cumsum(batch.column(1)), 4 * BATCH_CHARS)
+            counts = [pa.array(counter.count(texts)) for texts in slices]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.concat_arrays(counts)], ["doc_id", "n_bytes", "n_tokens"]
             )

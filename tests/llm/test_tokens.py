@@ -6,6 +6,7 @@ import os
 import re
 import sys
 
+import numpy as np
 import pyarrow as pa
 
 from advisorylake.llm.common import load_tokenizer, read_file, slices_by_size, tokenizer_file
@@ -48,11 +49,13 @@ def test_tokenizers_start_no_threads_unless_told(monkeypatch):
     assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
 
 
-def test_slices_hold_every_text_once():
+def test_slices_hold_every_row_once():
     texts = pa.array(["aa", "", "bbbbbbbbb", "c", "ü", ""])
+    ends = np.cumsum([2, 0, 9, 1, 2, 0])
+    assert [s.to_pylist() for s in slices_by_size(texts, ends, 11)] == [["aa", ""], ["bbbbbbbbb", "c", "ü", ""]]
     for limit in (1, 3, 100):
-        assert pa.concat_arrays(slices_by_size(texts, limit)) == texts
-    assert [len(s) for s in slices_by_size(texts[:0], 3)] == [0]
+        assert pa.concat_arrays(slices_by_size(texts, ends, limit)) == texts
+    assert [len(s) for s in slices_by_size(texts[:0], ends[:0], 3)] == [0]
 
 
 def test_pieces_match_the_library(docs):

@@ -70,7 +70,7 @@ class PieceCounter:
         coded = rest.flatten().dictionary_encode()
         pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
         self.learn([p for p in pieces if p not in self.known])
         tokens = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
         upto = np.r_[0, np.cumsum(tokens[coded.indices])]

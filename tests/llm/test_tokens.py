@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from advisorylake.llm.common import load_tokenizer, read_file, slices_by_size, tokenizer_file
 from advisorylake.llm.piece_codec import PieceCodec, decode_ids, encode_texts, round_trip
-from advisorylake.llm.token_counts import cut_at_spaces, token_counts
+from advisorylake.llm.token_counts import PieceCounter, cut_at_spaces, token_counts
 
 # Made up for the tests: spaces, control strings, several scripts, bytes without a piece, very long words.
 ODD = [
@@ -49,6 +49,15 @@ def test_tokenizers_start_no_threads_unless_told(monkeypatch):
     assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
 
 
+def test_words_still_in_use_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr("advisorylake.llm.token_counts.CACHED_PIECES", 3)
+    counter, encoded = PieceCounter(read_file(tokenizer_file("byte_bpe_50k.json"))), []
+    monkeypatch.setattr(counter, "learn", lambda pieces, learn=counter.learn: (encoded.extend(pieces), learn(pieces)))
+    for text in ("a the one two three", "a the one four", "a the one three"):
+        assert counter.count(pa.array([text, ""])).tolist() == [len(text.split()), 0]
+    assert encoded == ["the", "one", "two", "three", "four", "three"]
+
+
 def test_slices_hold_every_row_once():
     texts = pa.array(["aa", "", "bbbbbbbbb", "c", "ü", ""])
     ends = np.cumsum([2, 0, 9, 1, 2, 0])
